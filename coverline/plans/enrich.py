@@ -167,8 +167,8 @@ MARKET_CTE = """k AS (
 ),
 mc AS (
   SELECT key_game, key_season, week,
-         list_filter(flatten(list_transform(list_filter(markets, m -> m.key = 'spreads'), m -> coalesce(m.outcomes, []))),
-                     o -> o.name = home_team) AS outs
+         list_filter(flatten(list_transform(list_filter(markets, lambda m: m.key = 'spreads'), lambda m: coalesce(m.outcomes, []))),
+                     lambda o: o.name = home_team) AS outs
   FROM k
 ),
 cons AS (
