@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -181,9 +182,21 @@ def extract_injury_rows(pages: DataFrame) -> DataFrame:
     Pages are parsed where they lie, in Arrow batches on the executors; only
     the page id and HTML columns cross into Python.
     """
+    _ship_with_tasks()
     return pages.select("page_id", "html").mapInPandas(_extract_batches, EXTRACTED_SCHEMA)
 
 
+def _ship_with_tasks() -> None:
+    """Send this module's parsing code to the executors inside the task closure.
+
+    Executors then need only PySpark and pandas, not an installed copy of
+    this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def summarize_extracted(extracted: DataFrame, pages: DataFrame) -> DataFrame:
     """Injury summary of extracted rows, keyed by the page's team, season and week."""
     meta = pages.select("page_id", F.col("team").alias("page_team"), "season", "week")
