@@ -262,7 +262,9 @@ def train_cover_model(
     """The training job: label, split by season, encode the feature table, fit boosted trees, score the hold-out,
     write metrics, feature importance, the model bundle and hold-out predictions, and return the hold-out rows."""
     out = target or scratch_path(spark, "cover-model")
-    table = FE.encode_labels(_feature_table(spark, data_dir))
+    # The feature table is read many times (split checks, vocabularies, fits, scoring), so it is written once.
+    _feature_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/feature_table")
+    table = FE.encode_labels(spark.read.parquet(f"{out}/feature_table"))
     split = SP.split_by_seasons(table, train_seasons, test_seasons)
     train = split.where(F.col("split") == "train")
     if max_rows is not None:
@@ -296,7 +298,7 @@ def model_bundle(spark: SparkSession, data_dir: str, target: str | None = None)
     out = target or scratch_path(spark, "cover-model")
     train_cover_model(spark, data_dir, target=out)
     model, roles, order, _ = B.load_bundle(spark, f"{out}/bundle")
-    every_game = align_columns(_feature_table(spark, data_dir), roles)
+    every_game = align_columns(spark.read.parquet(f"{out}/feature_table"), roles)
     before = spark.read.parquet(f"{out}/predictions")
     again = MD.score(model, every_game.join(before.select("game_id"), "game_id", "left_semi"))
     diff = before.join(again.select("game_id", *[F.col(c).alias(f"_r_{c}") for c in MD.PROB_COLUMNS]), "game_id", "left")
