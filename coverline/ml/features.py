@@ -91,7 +91,8 @@ def feature_pipeline(roles: FeatureRoles, output: str = "features") -> Pipeline:
         stages.append(
             StringIndexer(inputCol=f"_c_{c}", outputCol=f"_i_{c}", stringOrderType="alphabetAsc", handleInvalid="keep")
         )
-        stages.append(OneHotEncoder(inputCol=f"_i_{c}", outputCol=f"_o_{c}", dropLast=True, handleInvalid="keep"))
+        # The indexer puts unseen and missing values in one extra last slot, which dropLast removes.
+        stages.append(OneHotEncoder(inputCol=f"_i_{c}", outputCol=f"_o_{c}", dropLast=True))
         encoded.append(f"_o_{c}")
     stages.append(VectorAssembler(inputCols=encoded + [f"_n_{c}" for c in roles.numeric], outputCol=output, handleInvalid="keep"))
     return Pipeline(stages=stages)
