@@ -217,10 +217,15 @@ def team_form(primary: DataFrame, windows: Sequence[int] = (3, 5), stats: Sequen
     """``TEAM_<stat>_L<w>``: mean over the team's previous ``w`` primary-passer games.
 
     Games are ordered by season, week and game id; seasons do not reset the
-    window, and a team's first game has NULL form.
+    window, and a team's first game has NULL form.  A team plays at most one
+    game a week, so a team's window holds a calendar-bounded number of rows
+    however large the feed grows; a plain window per team is enough.
     """
-    return previous_rows_mean(
-        primary, "posteam", ["season", "week"], ["game_id"], stats, windows, name="TEAM_{value}_L{w}"
+    if not windows or any(int(w) <= 0 for w in windows):
+        raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
+    order = Window.partitionBy("posteam").orderBy("season", "week", "game_id")
+    return primary.withColumns(
+        {f"TEAM_{s}_L{w}": F.avg(F.col(s).cast("double")).over(order.rowsBetween(-int(w), -1)) for w in windows for s in stats}
     )
 
 

@@ -10,6 +10,7 @@ from coverline.operators import injuries as INJ
 from coverline.operators import market as M
 from coverline.operators import plays as P
 from coverline.plans.common import GAMES_CTE, PLAYS_CTE, feed, games
+from coverline.session import materialize
 
 
 def attach_stadium_traits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +199,7 @@ FORM_COLUMNS = ("passer_id", "qb_epa_per_play", "TEAM_qb_epa_per_play_L3", "QB_q
 
 def primary_with_form(plays: DataFrame, windows: tuple[int, ...] = (3, 5)) -> DataFrame:
     """Primary-passer rows with team form and passer form side by side (one row per game and team)."""
-    primary = P.primary_passer(P.passer_game_stats(P.prepare_plays(plays)))
+    primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
     team = P.team_form(primary, windows)
     qb_cols = [f"QB_{s}_L{w}" for w in windows for s in P.FORM_STATS]
     passer = P.passer_form(primary, windows).select("game_id", "posteam", *qb_cols)

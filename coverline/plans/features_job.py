@@ -13,7 +13,7 @@ from coverline.operators import games as G
 from coverline.operators import injuries as INJ
 from coverline.operators import market as M
 from coverline.operators import plays as P
-from coverline.session import scratch_path
+from coverline.session import materialize, scratch_path
 from coverline.sources.io import write_partitioned
 from coverline.sources.tables import SCHEMAS, read_feed_if_present
 
@@ -60,7 +60,7 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
     out = E.attach_model_predictions(out, predictions)
     out = out.join(E.blend_confidence(predictions), "game_id", "left")
 
-    primary = P.primary_passer(P.passer_game_stats(P.prepare_plays(plays)))
+    primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
     team = P.team_form(primary, windows)
     qb = P.passer_form(primary, windows).select("game_id", "posteam", *[f"QB_{s}_L{w}" for w in windows for s in P.FORM_STATS])
     form = team.join(qb, ["game_id", "posteam"], "left")

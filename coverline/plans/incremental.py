@@ -12,7 +12,7 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import feed
-from coverline.session import path_exists, scratch_path
+from coverline.session import materialize, path_exists, scratch_path
 from coverline.streaming import jobs as S
 
 
@@ -75,7 +75,7 @@ def slate_features(g: DataFrame, plays: DataFrame, slate: DataFrame) -> DataFram
     rows = G.spread_flags(rows)
     rest = C.rest_flags(C.rest_days(g.select("game_id", "home_team", "away_team", "game_date"))).drop("home_team", "away_team", "game_date")
     rows = rows.join(rest, "game_id", "left")
-    primary = P.primary_passer(P.passer_game_stats(P.prepare_plays(plays)))
+    primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
     form = SL.slate_form(g, primary, rows).select(
         "game_id",
         F.col("home_l3_epa").alias("home_TEAM_qb_epa_per_play_L3"),

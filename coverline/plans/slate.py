@@ -9,6 +9,7 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import GAMES_CTE, PLAYS_CTE, feed, games
+from coverline.session import materialize
 
 SLATE_GAME_COLUMNS = [
     "season", "week", "home_team", "away_team", "game_date", "home_score", "spread_line", "home_spread_close",
@@ -17,7 +18,8 @@ SLATE_GAME_COLUMNS = [
 
 
 def _primary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.primary_passer(P.passer_game_stats(P.prepare_plays(feed(spark, data_dir, "plays"))))
+    """Primary-passer rows, checkpointed: slate queries read them from several branches."""
+    return materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(feed(spark, data_dir, "plays")))))
 
 
 def attach_slate_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (it turns a sort-merge join into a
@@ -46,17 +46,28 @@ def shared_dir(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own, since there the local disk is
     what every task sees; a cluster without it is a configuration error.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or current
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    configured = tempfile.mkdtemp(prefix="coverline-")
-    spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="coverline-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not current:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table that several branches of a plan read.
+
+    The rows are written once to the shared checkpoint folder and the plan
+    continues from those files, so the branches do not recompute it and a
+    lost executor does not force a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
