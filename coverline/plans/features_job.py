@@ -39,7 +39,8 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
     """
     if not windows or any(int(w) <= 0 for w in windows):
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
-    g = G.conform_games(_table(spark, data_dir, "schedules"))
+    # The game table is read by every enrichment branch, so it is checkpointed once.
+    g = materialize(G.conform_games(_table(spark, data_dir, "schedules")))
     stadiums = C.conform_stadiums(_table(spark, data_dir, "stadiums"))
     conditions = C.conform_conditions(_table(spark, data_dir, "game_conditions"))
     plays = _table(spark, data_dir, "plays")
@@ -54,7 +55,7 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
     summary = INJ.summarize_injuries(INJ.map_team_names(_table(spark, data_dir, "injury_reports")))
     out = E.attach_injuries(out, summary)
     out = E.attach_referee(out, _table(spark, data_dir, "referee_stats"))
-    trends = E.attach_matchup_trends(out.select("game_id", "season", "home_team", "away_team", "location"), _table(spark, data_dir, "matchup_trends"))
+    trends = E.attach_matchup_trends(g.select("game_id", "season", "home_team", "away_team", "location"), _table(spark, data_dir, "matchup_trends"))
     out = out.join(trends.select("game_id", *E.MATCHUP_COLUMNS), "game_id", "left")
     out = E.attach_market(out, M.market_consensus(_table(spark, data_dir, "odds_snapshots")))
     out = E.attach_model_predictions(out, predictions)
