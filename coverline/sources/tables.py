@@ -74,6 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ats_wins", I), ("ats_losses", I), ("is_divisional", I), ("avg_margin", D), ("avg_ats_margin", D),
     ),
     "model_predictions": _schema(("game_id", S), ("source", S), ("pred", S), ("confidence", D)),
+    "sentiment": _schema(("team", S), ("season", I), ("week", I), ("sentiment", D), ("pressers", L)),
 }
 
 
