@@ -84,6 +84,18 @@ def dedupe_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> Data
     return plays.select(*keep).distinct()
 
 
+def by_game(plays: DataFrame) -> DataFrame:
+    """Plays hash-partitioned by game.
+
+    Every later step of the passer statistics groups or windows by keys that
+    start with ``game_id`` (copies, game-team-passer sums, the primary-passer
+    pick), and a hash partitioning on ``game_id`` satisfies all of them, so
+    the plays are shuffled once instead of once per step.  A game holds a
+    bounded number of plays, so no partition is hot.
+    """
+    return plays.repartition("game_id")
+
+
 # Columns the passer statistics read from a play.
 STAT_COLUMNS = (
     "season", "week", "posteam", "passer_id", "passer", "qb_id", "qb", *PLAY_FLAGS, *PLAY_MEASURES,
@@ -100,7 +112,8 @@ def prepare_plays(plays: DataFrame) -> DataFrame:
     else 0), ``success`` and ``is_dropback``.
     """
     cols = set(plays.columns)
-    base = dedupe_plays(plays.where(F.col("posteam").isNotNull()), [c for c in STAT_COLUMNS if c in cols])
+    needed = [c for c in STAT_COLUMNS if c in cols]
+    base = dedupe_plays(by_game(plays.where(F.col("posteam").isNotNull()).select(*PLAY_KEY, *needed)), needed)
     epa_sources = [clean_double(c) for c in ("qb_epa", "epa") if c in cols]
     epa_used = F.coalesce(*epa_sources, F.lit(0.0))
     attempt = F.col("pass_attempt") == 1 if "pass_attempt" in cols else F.lit(False)
@@ -217,15 +230,13 @@ def team_form(primary: DataFrame, windows: Sequence[int] = (3, 5), stats: Sequen
     """``TEAM_<stat>_L<w>``: mean over the team's previous ``w`` primary-passer games.
 
     Games are ordered by season, week and game id; seasons do not reset the
-    window, and a team's first game has NULL form.  A team plays at most one
-    game a week, so a team's window holds a calendar-bounded number of rows
-    however large the feed grows; a plain window per team is enough.
+    window, and a team's first game has NULL form.  The window is the
+    two-level one of :func:`previous_rows_mean`, so even a team code that
+    carries a large share of all rows is windowed per season and week in
+    many tasks rather than in one.
     """
-    if not windows or any(int(w) <= 0 for w in windows):
-        raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
-    order = Window.partitionBy("posteam").orderBy("season", "week", "game_id")
-    return primary.withColumns(
-        {f"TEAM_{s}_L{w}": F.avg(F.col(s).cast("double")).over(order.rowsBetween(-int(w), -1)) for w in windows for s in stats}
+    return previous_rows_mean(
+        primary, "posteam", ["season", "week"], ["game_id"], stats, windows, name="TEAM_{value}_L{w}"
     )
 
 
