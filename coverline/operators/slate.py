@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.operators.games import stack_sides
+from coverline.operators.windows import carry_forward, previous_rows_mean
 
 UNKNOWN = "unknown"
 
@@ -30,17 +31,22 @@ def slate_form(games: DataFrame, primary: DataFrame, slate: DataFrame, window: i
     count.  Post-game means over each played row (that row and the
     ``window - 1`` before it, in season, week and game order) are computed
     first; each slate row then carries forward the state of the team's
-    latest earlier-dated played game.
+    latest earlier-dated played game.  Both steps are two-level windows
+    (per team and season or year, then per team over those slots), so a team
+    code holding a large share of the rows is not windowed in one task.
     """
     dates = games.select("game_id", "game_date")
     played = primary.join(dates, "game_id").where(F.col("game_date").isNotNull())
-    trailing = Window.partitionBy("posteam").orderBy("season", "week", "game_id").rowsBetween(-(window - 1), 0)
+    trailing = previous_rows_mean(
+        played, "posteam", ["season", "week"], ["game_id"], ["qb_epa_per_play", "success_rate"], [window],
+        name="_trail_{value}", include_current=True,
+    )
     state = F.struct(
         F.col("passer").alias("last_passer"),
-        F.avg("qb_epa_per_play").over(trailing).alias("l3_epa"),
-        F.avg("success_rate").over(trailing).alias("l3_success"),
+        F.col("_trail_qb_epa_per_play").alias("l3_epa"),
+        F.col("_trail_success_rate").alias("l3_success"),
     )
-    played_rows = played.select(
+    played_rows = trailing.select(
         F.col("posteam").alias("team"), "game_date", F.lit(1).alias("_kind"), "season", "week", "game_id",
         F.lit(None).cast("string").alias("side"), F.lit(None).cast("string").alias("slate_game"), state.alias("_state"),
     )
@@ -50,14 +56,14 @@ def slate_form(games: DataFrame, primary: DataFrame, slate: DataFrame, window: i
         F.lit(None).cast("int").alias("week"), F.lit(None).cast("string").alias("game_id"), "side",
         F.col("game_id").alias("slate_game"), F.lit(None).cast(played_rows.schema["_state"].dataType).alias("_state"),
     )
-    ordered = Window.partitionBy("team").orderBy(
-        F.col("game_date").asc_nulls_first(), "_kind", "season", "week", "game_id"
-    ).rowsBetween(Window.unboundedPreceding, -1)
+    # Played rows of a date sort after slate rows of that date (_kind), so only strictly earlier games count.
     carried = (
-        played_rows.unionByName(slate_rows)
-        .withColumn("_asof", F.when(F.col("game_date").isNotNull(), F.last("_state", ignorenulls=True).over(ordered)))
+        carry_forward(
+            played_rows.unionByName(slate_rows), "team", [F.year("game_date")],
+            ["game_date", "_kind", "season", "week", "game_id"], "_state", "_carried",
+        )
         .where(F.col("_kind") == 0)
-        .select("slate_game", "side", "_asof")
+        .select("slate_game", "side", F.when(F.col("game_date").isNotNull(), F.col("_carried")).alias("_asof"))
     )
     out = slate.select("game_id")
     for side in ("home", "away"):

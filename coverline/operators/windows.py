@@ -33,13 +33,16 @@ def previous_rows_mean(
     values: Sequence[str],
     windows: Sequence[int],
     name: str = "{value}_L{w}",
+    include_current: bool = False,
 ) -> DataFrame:
     """Append, per row, the mean of each value over the previous ``w`` rows of its key.
 
     Rows are ordered by ``slot`` then ``tiebreak`` (which together must be a
     total order within a key).  The first row of a key gets NULL; fewer than
-    ``w`` earlier rows give the mean of those that exist.  Rows with a NULL key
-    are kept with NULL means and belong to no window.
+    ``w`` earlier rows give the mean of those that exist.  With
+    ``include_current`` the window is the row itself and the ``w - 1`` rows
+    before it.  Rows with a NULL key are kept with NULL means and belong to
+    no window.
     """
     if not windows or any(int(w) <= 0 for w in windows):
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
@@ -53,7 +56,7 @@ def previous_rows_mean(
     in_slot = Window.partitionBy(*part).orderBy(*order_cols)
     staged = keyed.withColumns(
         {
-            "_prev_in_slot": F.collect_list(event).over(in_slot.rowsBetween(-depth, -1)),
+            "_prev_in_slot": F.collect_list(event).over(in_slot.rowsBetween(-depth, 0 if include_current else -1)),
             "_rn": F.row_number().over(in_slot),
             "_n": F.count(F.lit(1)).over(Window.partitionBy(*part)),
         }
@@ -82,3 +85,44 @@ def previous_rows_mean(
     result = joined.withColumn("_prev", prev).withColumns(means).drop("_prev", "_prev_in_slot", "_rn", "_n", "_history")
     unkeyed = rows.where(F.col(key).isNull()).withColumns({c: F.lit(None).cast("double") for c in means})
     return result.unionByName(unkeyed)
+
+
+def carry_forward(
+    rows: DataFrame,
+    key: str,
+    slot: Sequence[str | Column],
+    order: Sequence[str | Column],
+    value: str,
+    out: str,
+) -> DataFrame:
+    """Append ``out``: the last non-NULL ``value`` among the earlier rows of the row's key.
+
+    Rows are ordered by ``order``; ``slot`` must be a coarse function of that
+    order (a year of a date, a season), so that earlier slots hold only
+    earlier rows.  This is an as-of lookup done in two levels, like
+    :func:`previous_rows_mean`: rows are carried forward within
+    ``(key, slot)``, each slot hands on its last value to a per-key window
+    over slots (bounded by the calendar), and a row with nothing earlier in
+    its own slot takes the value handed on from the slots before.  Rows with
+    a NULL key get NULL.
+    """
+    slot_cols = [F.col(c) if isinstance(c, str) else c for c in slot]
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    slot_names = [f"_slot{i}" for i in range(len(slot_cols))]
+    keyed = rows.where(F.col(key).isNotNull()).withColumns(dict(zip(slot_names, slot_cols)))
+    part = [key, *slot_names]
+    within = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    staged = keyed.withColumn("_within", F.last(value, ignorenulls=True).over(within))
+    position = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
+    ends = keyed.groupBy(*part).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), position)).alias("_end")
+    )
+    across = Window.partitionBy(key).orderBy(*slot_names).rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(*part, F.last("_end", ignorenulls=True).over(across).alias("_before"))
+    carried = (
+        staged.join(before, part, "left")
+        .withColumn(out, F.coalesce(F.col("_within"), F.col("_before")))
+        .drop("_within", "_before", *slot_names)
+    )
+    unkeyed = rows.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast(rows.schema[value].dataType))
+    return carried.unionByName(unkeyed)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverline.operators.windows import previous_rows_mean
+from coverline.operators.windows import carry_forward, previous_rows_mean
 
 
 def _rows(seed: int):
@@ -44,3 +44,36 @@ def test_rejects_non_positive_windows(spark):
     df = spark.createDataFrame([("a", 1, 1, "g", 1.0)], "k string, season int, week int, gid string, v double")
     with pytest.raises(ValueError):
         previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [0, 3])
+
+
+@pytest.mark.parametrize("seed,parts", [(4, 1), (5, 6)])
+def test_including_current_row_matches_plain_window(spark, seed, parts):
+    df = spark.createDataFrame(_rows(seed), "k string, season int, week int, gid string, v double").repartition(parts)
+    got = previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [1, 3], include_current=True)
+    plain = Window.partitionBy("k").orderBy("season", "week", "gid")
+    want = df.withColumns(
+        {f"v_L{w}": F.when(F.col("k").isNotNull(), F.avg("v").over(plain.rowsBetween(-(w - 1), 0))) for w in (1, 3)}
+    )
+    a = {r["gid"]: (r["v_L1"], r["v_L3"]) for r in got.collect()}
+    b = {r["gid"]: (r["v_L1"], r["v_L3"]) for r in want.collect()}
+    assert a.keys() == b.keys()
+    for gid in a:
+        for x, y in zip(a[gid], b[gid]):
+            assert (x is None and y is None) or abs(x - y) < 1e-9, gid
+
+
+@pytest.mark.parametrize("seed,parts", [(6, 1), (7, 5)])
+def test_carry_forward_matches_plain_last_value(spark, seed, parts):
+    rng = random.Random(seed)
+    rows = []
+    for (k, season, week, gid, v) in _rows(seed):
+        # Some rows carry no value, as slate rows do; they take the last value before them.
+        rows.append((k, season, week, gid, None if rng.random() < 0.3 else round(v, 3)))
+    df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(parts)
+    got = carry_forward(df, "k", ["season"], ["season", "week", "gid"], "v", "carried")
+    plain = Window.partitionBy("k").orderBy("season", "week", "gid").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("carried", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(plain)))
+    a = {r["gid"]: r["carried"] for r in got.collect()}
+    b = {r["gid"]: r["carried"] for r in want.collect()}
+    assert a == b
+    assert sum(v is not None for v in a.values()) > len(a) // 2
