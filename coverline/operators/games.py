@@ -128,6 +128,46 @@ def stack_sides(games: DataFrame, carry: Sequence[str] = ("season", "week", "gam
     return games.select("game_id", F.inline(sides), *carried)
 
 
+def matchup_history(games: DataFrame) -> DataFrame:
+    """Season head-to-head record of every ordered team pair, from played games.
+
+    Each played game (both scores present) is seen once from each side:
+    ``margin`` is the team's points minus the opponent's and ``ats_margin``
+    the margin against the spread (the home side's margin minus
+    ``spread_line``, negated for the away side).  Per season, team and
+    opponent: games, wins, losses (ties count as neither), wins and losses
+    against the spread over games with a line (pushes count as neither), and
+    the mean margins.  The unpivot is a single scan and the aggregate combines
+    map-side, so a pair that played very often is no hot spot.
+    """
+    played = games.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    home_margin = (F.col("home_score") - F.col("away_score")).cast("double")
+    home_ats = home_margin - F.col("spread_line")
+
+    def side(team: str, opponent: str, sign: int) -> Column:
+        return F.struct(
+            F.col(team).alias("team"),
+            F.col(opponent).alias("opponent"),
+            (home_margin * sign).alias("margin"),
+            (home_ats * sign).alias("ats_margin"),
+        )
+
+    sides = played.select("season", F.inline(F.array(side("home_team", "away_team", 1), side("away_team", "home_team", -1))))
+    return (
+        sides.where(F.col("team").isNotNull() & F.col("opponent").isNotNull())
+        .groupBy("season", "team", "opponent")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("games_played"),
+            F.count_if(F.col("margin") > 0).cast("int").alias("wins"),
+            F.count_if(F.col("margin") < 0).cast("int").alias("losses"),
+            F.count_if(F.col("ats_margin") > 0).cast("int").alias("ats_wins"),
+            F.count_if(F.col("ats_margin") < 0).cast("int").alias("ats_losses"),
+            F.avg("margin").alias("avg_margin"),
+            F.avg("ats_margin").alias("avg_ats_margin"),
+        )
+    )
+
+
 def teams_from_game_id(ids: DataFrame) -> DataFrame:
     """Away and home codes from ``SEASON_WW_AWAY_HOME`` ids; other shapes give NULLs."""
     parts = F.split(F.col("game_id"), "_")

@@ -73,6 +73,34 @@ UNION ALL
 SELECT game_id, 'away', away_team, home_team, season, week, game_date FROM games"""
 
 
+def matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season head-to-head records of every ordered team pair, derived from the played games of the feed."""
+    g = games(spark, data_dir, ["season", "home_team", "away_team", "home_score", "away_score", "spread_line"])
+    return G.matchup_history(g).select(
+        "season", "team", "opponent", "games_played", "wins", "losses", "ats_wins", "ats_losses", "avg_margin",
+        "avg_ats_margin",
+    )
+
+
+MATCHUP_HISTORY_SQL = f"""WITH {GAMES_CTE},
+sides AS (
+  SELECT season, home_team AS team, away_team AS opponent, CAST(home_score - away_score AS DOUBLE) AS margin,
+         home_score - away_score - spread_line AS ats_margin
+  FROM games WHERE home_score IS NOT NULL AND away_score IS NOT NULL
+  UNION ALL
+  SELECT season, away_team, home_team, CAST(away_score - home_score AS DOUBLE), -(home_score - away_score - spread_line)
+  FROM games WHERE home_score IS NOT NULL AND away_score IS NOT NULL
+)
+SELECT season, team, opponent, CAST(count(*) AS INTEGER) AS games_played,
+       CAST(count(*) FILTER (WHERE margin > 0) AS INTEGER) AS wins,
+       CAST(count(*) FILTER (WHERE margin < 0) AS INTEGER) AS losses,
+       CAST(count(*) FILTER (WHERE ats_margin > 0) AS INTEGER) AS ats_wins,
+       CAST(count(*) FILTER (WHERE ats_margin < 0) AS INTEGER) AS ats_losses,
+       avg(margin) AS avg_margin, avg(ats_margin) AS avg_ats_margin
+FROM sides WHERE team IS NOT NULL AND opponent IS NOT NULL
+GROUP BY season, team, opponent"""
+
+
 def teams_from_game_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Away and home codes recovered from the ids of outside predictions."""
     ids = feed(spark, data_dir, "model_predictions").select("game_id").distinct()
