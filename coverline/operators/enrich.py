@@ -178,19 +178,24 @@ def attach_form(games: DataFrame, primary_with_form: DataFrame, columns: Sequenc
 
     ``primary_with_form`` has one row per game and team (``posteam``).
     Same-game statistics are post-game values; form columns are pre-game.
+    The rows of a game (one per team that had plays) are first folded into a
+    map from team to values, so the games are joined once on ``game_id``
+    alone, with one shuffle per side (none for games already partitioned by
+    game), instead of twice on game and team.
     """
-    lookup = primary_with_form.select(
-        F.col("game_id").alias("_fg"), F.col("posteam").alias("_ft"), *[F.col(c) for c in columns]
+    values = F.struct(*[F.col(c) for c in columns])
+    per_game = (
+        primary_with_form.where(F.col("posteam").isNotNull())
+        .groupBy(F.col("game_id").alias("_fg"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("posteam"), values))).alias("_form"))
     )
-    out = games
-    for side in ("home", "away"):
-        side_lookup = lookup.select(
-            F.col("_fg").alias(f"_{side}_g"), F.col("_ft").alias(f"_{side}_t"),
-            *[F.col(c).alias(f"{side}_{c}") for c in columns],
-        )
-        cond = (out["game_id"] == side_lookup[f"_{side}_g"]) & (out[f"{side}_team"] == side_lookup[f"_{side}_t"])
-        out = out.join(side_lookup, cond, "left").drop(f"_{side}_g", f"_{side}_t")
-    return out
+    out = games.join(per_game, games["game_id"] == per_game["_fg"], "left")
+    picks = {
+        f"{side}_{c}": F.try_element_at(F.col("_form"), F.col(f"{side}_team"))[c]
+        for side in ("home", "away")
+        for c in columns
+    }
+    return out.withColumns(picks).drop("_fg", "_form")
 
 
 def join_lines(games: DataFrame, lines: DataFrame) -> DataFrame:

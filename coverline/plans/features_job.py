@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,26 +46,40 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
     plays = _table(spark, data_dir, "plays")
     predictions = _table(spark, data_dir, "model_predictions")
 
-    out = G.spread_flags(G.label_cover(g))
-    out = C.rest_flags(C.rest_days(out))
-    venue = C.resolve_venue(out, stadiums, conditions)
-    out = C.venue_conditions(C.travel_miles(venue, stadiums))
-    out = E.attach_weather(out, conditions)
-    out = E.attach_team_metrics(out, _table(spark, data_dir, "team_metrics"))
-    summary = INJ.summarize_injuries(INJ.map_team_names(_table(spark, data_dir, "injury_reports")))
-    out = E.attach_injuries(out, summary)
-    out = E.attach_referee(out, _table(spark, data_dir, "referee_stats"))
-    trends = E.attach_matchup_trends(g.select("game_id", "season", "home_team", "away_team", "location"), _table(spark, data_dir, "matchup_trends"))
-    out = out.join(trends.select("game_id", *E.MATCHUP_COLUMNS), "game_id", "left")
-    out = E.attach_market(out, M.market_consensus(_table(spark, data_dir, "odds_snapshots")))
-    out = E.attach_model_predictions(out, predictions)
-    out = out.join(E.blend_confidence(predictions), "game_id", "left")
-
     primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
     team = P.team_form(primary, windows)
     qb = P.passer_form(primary, windows).select("game_id", "posteam", *[f"QB_{s}_L{w}" for w in windows for s in P.FORM_STATS])
     form = team.join(qb, ["game_id", "posteam"], "left")
-    out = E.attach_form(out, form, FORM_COLUMNS)
+    trends = E.attach_matchup_trends(g.select("game_id", "season", "home_team", "away_team", "location"), _table(spark, data_dir, "matchup_trends"))
+    summary = INJ.summarize_injuries(INJ.map_team_names(_table(spark, data_dir, "injury_reports")))
+
+    # Enrichments keyed by game id come first, while the games are still
+    # partitioned by game, so consecutive joins on it share one partitioning;
+    # joins keyed by team, referee or market key follow.  Lookups of one row
+    # per team are broadcast by adaptive execution when small.
+    steps: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
+        ("label", lambda df: G.spread_flags(G.label_cover(df))),
+        ("venue", lambda df: C.venue_conditions(C.travel_miles(C.resolve_venue(df, stadiums, conditions), stadiums))),
+        ("weather", lambda df: E.attach_weather(df, conditions)),
+        ("trends", lambda df: df.join(trends.select("game_id", *E.MATCHUP_COLUMNS), "game_id", "left")),
+        ("predictions", lambda df: E.attach_model_predictions(df, predictions)),
+        ("blend", lambda df: df.join(E.blend_confidence(predictions), "game_id", "left")),
+        ("form", lambda df: E.attach_form(df, form, FORM_COLUMNS)),
+        ("rest", lambda df: C.rest_flags(C.rest_days(df))),
+        ("metrics", lambda df: E.attach_team_metrics(df, _table(spark, data_dir, "team_metrics"))),
+        ("injuries", lambda df: E.attach_injuries(df, summary)),
+        ("referee", lambda df: E.attach_referee(df, _table(spark, data_dir, "referee_stats"))),
+        ("market", lambda df: E.attach_market(df, M.market_consensus(_table(spark, data_dir, "odds_snapshots")))),
+    ]
+    out = g
+    added: dict[str, list[str]] = {}
+    for name, step in steps:
+        before = set(out.columns)
+        out = step(out)
+        added[name] = [c for c in out.columns if c not in before]
+    # Columns keep the table's documented order: games, then each enrichment in turn.
+    order = ("label", "rest", "venue", "weather", "metrics", "injuries", "referee", "trends", "market", "predictions", "blend", "form")
+    out = out.select(*g.columns, *[c for name in order for c in added[name]])
 
     coverage = C.coverage_report(C.stadium_coverage(g.select("game_id", "home_team", "away_team"), stadiums))
     return out, coverage
