@@ -57,11 +57,20 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(clamped)
 
 
-def mean_of_array(arr: Column, field: str | None = None) -> Column:
-    """Mean of a numeric array (or of one field of an array of structs); NULL when empty."""
-    total = F.aggregate(
-        arr,
-        F.lit(0.0),
-        (lambda acc, x: acc + (x[field] if field else x).cast("double")),
+def mean_of_array(arr: Column) -> Column:
+    """Mean of a numeric array, skipping NULLs as ``avg`` does; NULL when it holds no value."""
+    values = F.array_compact(arr)
+    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+    return F.when(F.size(values) > 0, total / F.size(values))
+
+
+def mean_of_field(array_column: str, field: str) -> Column:
+    """Mean of one field over an array-of-structs column, skipping NULLs as ``avg`` does; NULL when none.
+
+    Written as one SQL expression so that building it costs a single call
+    into the JVM however many such columns a query needs.
+    """
+    values = f"array_compact(transform(`{array_column}`, x -> CAST(x.`{field}` AS DOUBLE)))"
+    return F.expr(
+        f"CASE WHEN size({values}) > 0 THEN aggregate({values}, CAST(0 AS DOUBLE), (acc, v) -> acc + v) / size({values}) END"
     )
-    return F.when(F.size(arr) > 0, total / F.size(arr))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverline.functions import mean_of_array
+from coverline.functions import mean_of_field
 
 
 def _last(arr: Column, n: int) -> Column:
@@ -77,12 +77,14 @@ def previous_rows_mean(
     joined = staged.join(history, part, "left")
     empty = F.filter(F.col("_prev_in_slot"), lambda x: F.lit(False))
     prev = F.concat(F.coalesce(F.col("_history"), empty), F.col("_prev_in_slot"))
-    means = {
-        name.format(value=v, w=w): mean_of_array(_last(F.col("_prev"), int(w)), v)
-        for w in windows
-        for v in values
-    }
-    result = joined.withColumn("_prev", prev).withColumns(means).drop("_prev", "_prev_in_slot", "_rn", "_n", "_history")
+    lasts = {f"_prev_w{w}": _last(F.col("_prev"), int(w)) for w in windows}
+    means = {name.format(value=v, w=w): mean_of_field(f"_prev_w{w}", v) for w in windows for v in values}
+    result = (
+        joined.withColumn("_prev", prev)
+        .withColumns(lasts)
+        .withColumns(means)
+        .drop("_prev", "_prev_in_slot", "_rn", "_n", "_history", *lasts)
+    )
     unkeyed = rows.where(F.col(key).isNull()).withColumns({c: F.lit(None).cast("double") for c in means})
     return result.unionByName(unkeyed)
 

@@ -77,3 +77,18 @@ def test_carry_forward_matches_plain_last_value(spark, seed, parts):
     b = {r["gid"]: r["carried"] for r in want.collect()}
     assert a == b
     assert sum(v is not None for v in a.values()) > len(a) // 2
+
+
+def test_null_values_are_skipped_like_avg(spark):
+    rng = random.Random(9)
+    rows = [(k, s, w, g, None if rng.random() < 0.4 else v) for (k, s, w, g, v) in _rows(9)]
+    df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(4)
+    got = previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [3])
+    plain = Window.partitionBy("k").orderBy("season", "week", "gid")
+    want = df.withColumn("v_L3", F.when(F.col("k").isNotNull(), F.avg("v").over(plain.rowsBetween(-3, -1))))
+    a = {r["gid"]: r["v_L3"] for r in got.collect()}
+    b = {r["gid"]: r["v_L3"] for r in want.collect()}
+    assert a.keys() == b.keys()
+    assert any(v is None for v in b.values()) and any(v is not None for v in b.values())
+    for gid in a:
+        assert (a[gid] is None and b[gid] is None) or abs(a[gid] - b[gid]) < 1e-9, gid
