@@ -76,7 +76,9 @@ def dedupe_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> Data
     Copies are exact, so a ``distinct`` over the columns a query needs (the
     play key always among them) removes exactly the copies.  Every column is
     a grouping key, so Spark plans a hash aggregate with map-side combining
-    rather than sorting whole rows.
+    rather than sorting whole rows, and rows spread over tasks by the whole
+    row, so a game or passer holding a large share of plays is no hot task;
+    the later per-passer sums combine map-side before they shuffle.
     """
     if columns is None:
         return plays.distinct()
@@ -84,18 +86,6 @@ def dedupe_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> Data
     return plays.select(*keep).distinct()
 
 
-def by_game(plays: DataFrame) -> DataFrame:
-    """Plays hash-partitioned by game.
-
-    Every later step of the passer statistics groups or windows by keys that
-    start with ``game_id`` (copies, game-team-passer sums, the primary-passer
-    pick), and a hash partitioning on ``game_id`` satisfies all of them, so
-    the plays are shuffled once instead of once per step.  A game holds a
-    bounded number of plays, so no partition is hot.
-    """
-    return plays.repartition("game_id")
-
-
 # Columns the passer statistics read from a play.
 STAT_COLUMNS = (
     "season", "week", "posteam", "passer_id", "passer", "qb_id", "qb", *PLAY_FLAGS, *PLAY_MEASURES,
@@ -112,8 +102,7 @@ def prepare_plays(plays: DataFrame) -> DataFrame:
     else 0), ``success`` and ``is_dropback``.
     """
     cols = set(plays.columns)
-    needed = [c for c in STAT_COLUMNS if c in cols]
-    base = dedupe_plays(by_game(plays.where(F.col("posteam").isNotNull()).select(*PLAY_KEY, *needed)), needed)
+    base = dedupe_plays(plays.where(F.col("posteam").isNotNull()), [c for c in STAT_COLUMNS if c in cols])
     epa_sources = [clean_double(c) for c in ("qb_epa", "epa") if c in cols]
     epa_used = F.coalesce(*epa_sources, F.lit(0.0))
     attempt = F.col("pass_attempt") == 1 if "pass_attempt" in cols else F.lit(False)

@@ -109,7 +109,10 @@ def cap_rows(df: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
 
     Rows are ranked by a seeded hash of their content; exact repeats stay
     separate rows.  A small cap is a bounded top-k; a large one uses the
-    distributed ordinal.
+    distributed ordinal, with a row id as the last sort key so that a group
+    of exact repeats (which share every other key) spreads over ranges
+    instead of filling one task.  Repeats are identical, so which of them
+    are kept does not change the result.
     """
     if max_rows < 0:
         raise ValueError("max_rows must not be negative")
@@ -117,7 +120,8 @@ def cap_rows(df: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
     order = ["_h", *df.columns]
     if max_rows <= TOP_K_LIMIT:
         return hashed.orderBy(*order).limit(max_rows).drop("_h")
-    return ordinal(hashed, order, name="_pos").where(F.col("_pos") <= max_rows).drop("_h", "_pos")
+    tagged = hashed.withColumn("_row", F.monotonically_increasing_id())
+    return ordinal(tagged, [*order, "_row"], name="_pos").where(F.col("_pos") <= max_rows).drop("_h", "_row", "_pos")
 
 
 def zip_by_position(left: DataFrame, left_order: str, right: DataFrame, right_order: str) -> DataFrame:

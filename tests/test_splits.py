@@ -43,6 +43,16 @@ def test_cap_rows_exact_and_keeps_repeats_separate(spark):
     assert SP.cap_rows(df, 100, seed=3).count() == 60
 
 
+def test_large_cap_matches_top_k_with_a_hot_group_of_copies(spark, monkeypatch):
+    # A third of the rows are copies of one row, so they share every sort key but the row id.
+    rows = [("hot", 7)] * 200 + [(f"g{i}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "game_id string, play_id long").repartition(5)
+    want = sorted(tuple(r) for r in SP.cap_rows(df, 300, seed=3).collect())
+    monkeypatch.setattr(SP, "TOP_K_LIMIT", 10)
+    got = sorted(tuple(r) for r in SP.cap_rows(df, 300, seed=3).collect())
+    assert len(got) == 300 and got == want
+
+
 def test_split_temporal_keeps_null_seasons_in_train(spark):
     df = spark.createDataFrame([("a", 2020), ("b", 2021), ("c", None)], "game_id string, season int")
     rows = {r["game_id"]: r["split"] for r in SP.split_temporal(df).collect()}
