@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes (it turns a sort-merge join into a
-# broadcast only when the measured side is below the threshold), ANSI mode
-# keeps bad casts visible, and all timestamps stay zone-free.
+# broadcast only when the measured side is below the threshold, coalesces
+# shuffle partitions towards the advisory size and splits skewed ones),
+# ANSI mode keeps bad casts visible, and all timestamps stay zone-free.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
