@@ -55,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="coverline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not current:
+        # spark.checkpoint.dir is fixed once the session starts; the context's folder is what checkpoints use.
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -31,9 +31,7 @@ def data_dir(scale: str) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="coverline-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="coverline-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coverline-test-"))
     yield session
     session.stop()
 
