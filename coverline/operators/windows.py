@@ -7,7 +7,8 @@ within ``(key, slot)`` (a slot is a coarse time bucket such as season and
 week), each slot contributes only its last ``W`` rows to a per-key window over
 slots (bounded by the calendar, not by data volume), and the two are joined
 back.  Results equal a single window over ``key`` ordered by ``slot`` and
-``tiebreak``.
+``tiebreak``.  The as-of carry-forward (the last value before each row) is
+built the same way, with each slot handing on only its last value.
 """
 
 from __future__ import annotations
