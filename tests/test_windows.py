@@ -92,3 +92,16 @@ def test_null_values_are_skipped_like_avg(spark):
     assert any(v is None for v in b.values()) and any(v is not None for v in b.values())
     for gid in a:
         assert (a[gid] is None and b[gid] is None) or abs(a[gid] - b[gid]) < 1e-9, gid
+
+
+def test_carry_forward_with_missing_slot_values_matches_plain_window(spark):
+    rng = random.Random(11)
+    rows = []
+    for (k, season, week, gid, v) in _rows(11):
+        # Some rows have no season, as games without a date have no year.
+        rows.append((k, None if rng.random() < 0.1 else season, week, gid, None if rng.random() < 0.3 else round(v, 3)))
+    df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(3)
+    got = carry_forward(df, "k", ["season"], ["season", "week", "gid"], "v", "carried")
+    plain = Window.partitionBy("k").orderBy("season", "week", "gid").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("carried", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(plain)))
+    assert {r["gid"]: r["carried"] for r in got.collect()} == {r["gid"]: r["carried"] for r in want.collect()}
