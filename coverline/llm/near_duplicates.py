@@ -162,8 +162,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     first = stored(_plausible(members.where("id > lowest").select(F.col("lowest").alias("a"), F.col("id").alias("b")).distinct(),
                               classes, similarity), "pairs")
-    ids = classes.select("id")
-    near = members.select("id").distinct()
+    near = members.select("id").distinct().hint("merge")  # grows with the documents, so it is never broadcast
     sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(near, "id", "left_semi").select("id", hashed("text").alias("shingles")), "sets")
     links = stored(_linked(first, sets, percent), "links")
     groups = connected_components(links)
@@ -188,5 +187,5 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without their near duplicates: of each group the smallest doc_id stays, once."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
-    dropped = groups.where("NOT kept").select("doc_id").distinct()
+    dropped = groups.where("NOT kept").select("doc_id").distinct().hint("merge")  # grows with the documents
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -2,16 +2,17 @@
 
 A text is cut before each run of word-start marks, since no vocabulary entry
 reaches across one.  In each stretch the adjacent symbol pairs wait on an agenda
-ordered by score, then by place; the best pair merges and its new neighbours
-join the agenda, until no pair is in the vocabulary.  Stretches are remembered,
-so frequent words cost one lookup, and every new stretch of an Arrow batch is
-compared with the sentencepiece library.
+ordered by score, then by place; the best pair merges and the pairs with its new
+neighbours join the agenda, until no pair is in the vocabulary.  The agendas of
+all new stretches of a text are worked off side by side in arrays.  Stretches are
+remembered, so frequent words cost one lookup, and every new stretch is compared
+with the sentencepiece library.
 """
 
 from __future__ import annotations
 
 import re
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,36 @@ MARK = "▁"
 _STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Stretches remembered per Python worker, about 200 MB.
 REMEMBERED = 800_000
+#: Stretches merged side by side, and characters of text encoded in one go.
+_TOGETHER, _CHARACTERS = 8_000, 1_000_000
+
+
+class _Places:
+    """Where each of a fixed set of distinct numbers stands, by a few hash tables; absent ones get ``len``."""
+
+    _BITS = 20
+
+    def __init__(self, numbers: np.ndarray) -> None:
+        self.numbers = np.append(numbers, -1)
+        self.tables = []
+        left, random = np.arange(len(numbers)), np.random.default_rng(3)
+        while len(left) or not self.tables:
+            odd = int(random.integers(2**61, 2**62)) * 2 + 1
+            slots = self._slot(numbers[left], odd)
+            table = np.full(2**self._BITS, len(numbers), np.int32)
+            table[slots[::-1]] = left[::-1]
+            self.tables.append((odd, table))
+            left = left[table[slots] != left]
+
+    def _slot(self, numbers: np.ndarray, odd: int) -> np.ndarray:
+        return ((numbers.astype(np.uint64) * np.uint64(odd)) >> np.uint64(64 - self._BITS)).astype(np.int64)
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        found = np.full(len(numbers), len(self.numbers) - 1)
+        for odd, table in self.tables:
+            at = table[self._slot(numbers, odd)]
+            found = np.where(self.numbers[at] == numbers, at, found)
+        return found
 
 
 class PieceEncoder:
@@ -32,72 +63,106 @@ class PieceEncoder:
     def __init__(self, model: bytes) -> None:
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         plain = [i for i in range(sp.vocab_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
-        self.ids = {sp.id_to_piece(i): i for i in plain}
-        self.costs = {sp.id_to_piece(i): -sp.get_score(i) for i in plain}
-        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
+        ids = {sp.id_to_piece(i): i for i in plain}
+        if any(MARK in piece.lstrip(MARK) for piece in ids):
             raise ValueError("the vocabulary has pieces that reach across words")
-        self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(sp.vocab_size()) if sp.is_byte(i)}
+        self.size = size = sp.vocab_size()
+        #: Vocabulary id by code point; a character outside the vocabulary is numbered from ``size`` on.
+        self.characters = np.arange(size, size + 0x110000, dtype=np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.characters[ord(piece)] = i
+        symbol = lambda part: ids.get(part, size + ord(part) if len(part) == 1 else None)
+        pairs = {}
+        for piece, i in ids.items():
+            for cut in range(1, len(piece)):
+                left, right = symbol(piece[:cut]), symbol(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self._WIDE + right] = i
+        self.pairs = _Places(np.array(list(pairs), np.int64))
+        self.merged = np.array(list(pairs.values()), np.int64)
+        scores = np.array([sp.get_score(i) for i in range(size)])
+        #: Place of every pair's piece in descending score; equal scores share a place.
+        self.places = np.append(np.unique(-scores, return_inverse=True)[1][self.merged], self._NEVER)
+        self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.unknown = sp.unk_id()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, list[int]] = {}
         self.corrected = 0
 
-    def merge(self, stretch: str) -> list[str]:
-        """The pieces that remain when the agenda of adjacent pairs is worked off."""
-        symbols, costs = list(stretch), self.costs
-        n = len(symbols)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [(costs[pair], i, i + 1, pair) for i in range(n - 1) if (pair := symbols[i] + symbols[i + 1]) in costs]
-        heapify(agenda)
-        while agenda:
-            _, left, right, pair = heappop(agenda)
-            if not symbols[left] or after[left] != right or symbols[left] + symbols[right] != pair:
-                continue
-            symbols[left], symbols[right] = pair, ""
-            after[left] = beyond = after[right]
-            if beyond < n:
-                before[beyond] = left
-                if (wider := pair + symbols[beyond]) in costs:
-                    heappush(agenda, (costs[wider], left, beyond, wider))
-            if (ahead := before[left]) >= 0 and (wider := symbols[ahead] + pair) in costs:
-                heappush(agenda, (costs[wider], ahead, left, wider))
-        return [s for s in symbols if s]
-
-    def number(self, pieces: list[str]) -> tuple[int, ...]:
-        """Ids of pieces; a character outside the vocabulary becomes its UTF-8 bytes, or unknown."""
-        out: list[int] = []
-        for piece in pieces:
-            if (i := self.ids.get(piece)) is not None:
-                out.append(i)
-            elif self.bytes:
-                out.extend(self.bytes[b] for b in piece.encode("utf-8"))
-            else:
-                out.append(self.unknown)
-        return tuple(out)
-
-    def learn(self, stretches: set[str]) -> None:
+    _WIDE, _NEVER = 2**22, 2**31
+
+    def merge(self, stretches: list[str]) -> list[list[int]]:
+        """Ids of the symbols left in each stretch when its agenda of adjacent pairs is worked off."""
+        owner = np.repeat(np.arange(len(stretches)), list(map(len, stretches)))
+        symbols = self.characters[np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(symbols):
+            keys = symbols[:-1] * self._WIDE + symbols[1:]
+            at = self.pairs.of(keys)
+            at[owner[:-1] != owner[1:]] = len(self.merged)
+            # Best pair of each stretch, the leftmost among equals; the last symbol starts no pair.
+            rank = np.append(self.places[at], self._NEVER) * len(symbols) + np.arange(len(symbols))
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.minimum.reduceat(rank, starts)
+            alive = best < self._NEVER * len(symbols)
+            left = best[alive] % len(symbols)
+            going = np.repeat(alive, np.diff(np.append(starts, len(symbols))))
+            done.append((owner[~going], symbols[~going]))
+            symbols[left] = self.merged[at[left]]
+            going[left + 1] = False
+            owner, symbols = owner[going], symbols[going]
+        owners, flat = (np.concatenate(part) for part in zip(*done)) if done else (np.empty(0, np.int64),) * 2
+        order = np.argsort(owners, kind="stable")
+        ends = np.searchsorted(owners[order], np.arange(len(stretches) + 1)).tolist()
+        numbers = flat[order].tolist()
+        rows = [numbers[a:b] for a, b in zip(ends, ends[1:])]
+        for k in np.unique(owners[flat >= self.size]).tolist():
+            rows[k] = list(chain.from_iterable([i] if i < self.size else self.spell(chr(i - self.size)) for i in rows[k]))
+        return rows
+
+    def spell(self, character: str) -> list[int]:
+        """A character outside the vocabulary: the ids of its UTF-8 bytes, or unknown."""
+        return [self.bytes[b] for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
+
+    def learn(self, fresh: list[str]) -> None:
         """Encode new stretches and compare them with the library, whose ids hold where they differ."""
-        fresh = list(stretches)
-        found = [self.number(self.merge(s)) for s in fresh]
+        found = self.merge(fresh)
         checked = [k for k, s in enumerate(fresh) if len(s) > 1 and s[0] == MARK]
         for k, ids in zip(checked, self.library.encode([fresh[k][1:].replace(MARK, " ") for k in checked], num_threads=1)):
-            if found[k] != tuple(ids):
-                found[k] = tuple(ids)
+            if found[k] != ids:
+                found[k] = ids
                 self.corrected += 1
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         self.known.update(zip(fresh, found))
 
-    def encode(self, text: str) -> list[int]:
-        stretches = _STRETCH.findall(self.library.normalize(text)) if text else []
-        if new := {s for s in stretches if s not in self.known}:
-            kept = len(self.known) + len(new) <= REMEMBERED
-            self.learn(new if kept else set(stretches))
-        return list(chain.from_iterable(map(self.known.__getitem__, stretches)))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of every text; the texts' new stretches are learned together."""
+        cut = [_STRETCH.findall(self.library.normalize(text)) if text else [] for text in texts]
+        present = set(chain.from_iterable(cut))
+        new = [s for s in present if s not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = list(present)
+        for start in range(0, len(new), _TOGETHER):
+            self.learn(new[start : start + _TOGETHER])
+        ids = self.known.__getitem__
+        return [list(chain.from_iterable(map(ids, stretches))) for stretches in cut]
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
 
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch in portions of bounded length; a longer text is a portion of its own."""
+    portion, length = [], 0
+    for text in texts:
+        portion.append(text.as_py() or "")
+        length += len(portion[-1])
+        if length > _CHARACTERS:
+            yield portion
+            portion, length = [], 0
+    yield portion
+
+
 _ENCODERS: dict[bytes, PieceEncoder] = {}
 
 
@@ -113,10 +178,10 @@ def encode_texts(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
         if model not in _ENCODERS:
             _ENCODERS[model] = PieceEncoder(model)
         encoder, rows, back = _ENCODERS[model], [], []
-        for text in texts:
-            row = encoder.encode(text.as_py() or "")
-            rows.append(np.array(row, np.int32))
-            back.append(encoder.decode(row) if row else "")
+        for portion in _portions(texts):
+            for row in encoder.encode(portion):
+                rows.append(np.array(row, np.int32))
+                back.append(encoder.decode(row) if row else "")
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         values = pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32))
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(back, pa.string())], ["ids", "decoded"])
