@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm import decontamination, near_duplicates, personal_data, pieces, quality_model
+from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, shards
 from coverline.llm.common import crc_of_id, read_table
 
 #: A score from here on predicts label 1.
@@ -38,6 +38,19 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen randomly ordered shards whose row counts differ by one at most."""
+    placed = shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), 16)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, with their likeness to each other and to the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingles are at least 80% the same."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
