@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Stretches remembered per Python worker, about 200 MB.
-REMEMBERED = 800_000
+#: Stretches remembered per Python worker, about 250 MB.
+REMEMBERED = 1_200_000
 #: Stretches merged side by side, and characters of text encoded in one go.
 _TOGETHER, _CHARACTERS = 8_000, 1_000_000
 
@@ -57,6 +57,17 @@ class _Places:
         return found
 
 
+class _Numbered(dict):
+    """Numbers words in the order they are first asked for; ``fresh`` lists those numbered since it was last emptied."""
+
+    fresh: list[str]
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.fresh.append(word)
+        return number
+
+
 class PieceEncoder:
     """Encodes and decodes whole texts with one model; ``corrected`` counts stretches the library encodes otherwise."""
 
@@ -86,11 +97,17 @@ class PieceEncoder:
         self.places = np.append(np.unique(-scores, return_inverse=True)[1][self.merged], self._NEVER)
         self.bytes = {int(sp.id_to_piece(i)[3:5], 16): i for i in range(size) if sp.is_byte(i)}
         self.unknown = sp.unk_id()
-        self.known: dict[str, list[int]] = {}
         self.corrected = 0
+        self.forget()
 
     _WIDE, _NEVER = 2**22, 2**31
 
+    def forget(self) -> None:
+        """Start anew with no stretch known: word ``k`` will have the ids ``flat[ends[k] : ends[k + 1]]``."""
+        self.known = _Numbered()
+        self.known.fresh = []
+        self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
     def merge(self, stretches: list[str]) -> list[list[int]]:
         """Ids of the symbols left in each stretch when its agenda of adjacent pairs is worked off."""
         owner = np.repeat(np.arange(len(stretches)), list(map(len, stretches)))
@@ -124,7 +141,7 @@ class PieceEncoder:
         """A character outside the vocabulary: the ids of its UTF-8 bytes, or unknown."""
         return [self.bytes[b] for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
-    def learn(self, fresh: list[str]) -> None:
+    def learn(self, fresh: list[str]) -> list[list[int]]:
         """Encode new stretches and compare them with the library, whose ids hold where they differ."""
         found = self.merge(fresh)
         checked = [k for k, s in enumerate(fresh) if len(s) > 1 and s[0] == MARK]
@@ -132,20 +149,24 @@ class PieceEncoder:
             if found[k] != ids:
                 found[k] = ids
                 self.corrected += 1
-        self.known.update(zip(fresh, found))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of every text; the texts' new stretches are learned together."""
-        cut = [_STRETCH.findall(self.library.normalize(text)) if text else [] for text in texts]
-        present = set(chain.from_iterable(cut))
-        new = [s for s in present if s not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(present)
-        for start in range(0, len(new), _TOGETHER):
-            self.learn(new[start : start + _TOGETHER])
-        ids = self.known.__getitem__
-        return [list(chain.from_iterable(map(ids, stretches))) for stretches in cut]
+        return found
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one row, and where each text's ids begin and end in it; new stretches are learned together."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        number = self.known.__getitem__
+        numbers = [np.fromiter(map(number, _STRETCH.findall(self.library.normalize(text))), np.int64) if text else np.empty(0, np.int64) for text in texts]
+        fresh, self.known.fresh = self.known.fresh, []
+        if fresh:
+            found = [ids for start in range(0, len(fresh), _TOGETHER) for ids in self.learn(fresh[start : start + _TOGETHER])]
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+        words = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
+        starts, sizes = self.ends[words], self.ends[words + 1] - self.ends[words]
+        stops = np.cumsum(sizes)
+        ids = self.flat[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+        return ids, np.append(0, stops)[np.append(0, np.cumsum(list(map(len, numbers)), dtype=np.int64))]
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
@@ -177,13 +198,13 @@ def encode_texts(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str =
     def coded(texts: pa.Array) -> pa.Array:
         if model not in _ENCODERS:
             _ENCODERS[model] = PieceEncoder(model)
-        encoder, rows, back = _ENCODERS[model], [], []
+        encoder, rows, sizes, back = _ENCODERS[model], [], [0], []
         for portion in _portions(texts):
-            for row in encoder.encode(portion):
-                rows.append(np.array(row, np.int32))
-                back.append(encoder.decode(row) if row else "")
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        values = pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32))
+            ids, ends = encoder.encode(portion)
+            rows.append(ids)
+            sizes.extend(np.diff(ends).tolist())
+            back.extend(encoder.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends.tolist(), ends[1:].tolist()))
+        values, ends = pa.array(np.concatenate(rows)), np.cumsum(sizes, dtype=np.int32)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values), pa.array(back, pa.string())], ["ids", "decoded"])
 
     return docs.withColumn(ids, coded("text")).withColumns({decoded: F.col(f"{ids}.decoded"), ids: F.col(f"{ids}.ids")})
