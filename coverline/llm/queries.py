@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, shards
+from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, shards, toxicity
 from coverline.llm.common import crc_of_id, read_table
 
 #: A score from here on predicts label 1.
@@ -38,6 +38,13 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), crc_of_id() % 4 == 2
+    weights = toxicity.train(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    return _with_label(toxicity.score(docs.select("doc_id", "text"), weights), held_out)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen randomly ordered shards whose row counts differ by one at most."""
     placed = shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), 16)
