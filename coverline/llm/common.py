@@ -48,3 +48,24 @@ def training_rows(labels: DataFrame, label: str, in_training: Column, max_rows:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
+
+
+def matches_in(text: Column, pattern: str, around: int = 24) -> Column:
+    """Left-to-right matches as (start, end, value, before, after), from the matches and the gaps between them.
+
+    Offsets count code points; ``before`` and ``after`` hold up to ``around`` characters, not reaching past a neighbouring match.
+    """
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    kind = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+
+    def add(state: Column, i: Column) -> Column:
+        gap, value = state["gaps"][i], state["found"][i]
+        start = state["at"] + F.char_length(gap)
+        end = start + F.char_length(value)
+        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(around)).alias("before"),
+                        F.left(state["gaps"][i + 1], F.lit(around)).alias("after"))
+        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"), state["found"].alias("found"), state["gaps"].alias("gaps"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"), found.alias("found"), gaps.alias("gaps"))
+    steps = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, start, add, lambda state: state["spans"])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, shards, toxicity
+from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, secret_scan, shards, toxicity
 from coverline.llm.common import crc_of_id, read_table
 
 #: A score from here on predicts label 1.
@@ -29,6 +29,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in the documents: place, score and a digest of each value, so the report spreads none of them."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "start", "end", "score", F.sha2("value", 256).alias("value_sha256"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
     coded = pieces.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
