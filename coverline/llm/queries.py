@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, secret_scan, shards, toxicity
+from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, repeated_text, secret_scan, shards, toxicity
 from coverline.llm.common import crc_of_id, read_table
 
 #: A score from here on predicts label 1.
@@ -69,6 +69,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
 
 
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out of training."""
     docs, held_out = read_table(spark, data_dir, "documents"), crc_of_id() % 5 == 0
