@@ -128,6 +128,28 @@ def stack_sides(games: DataFrame, carry: Sequence[str] = ("season", "week", "gam
     return games.select("game_id", F.inline(sides), *carried)
 
 
+def team_ats_record(games: DataFrame, before_week: int | None = None) -> DataFrame:
+    """Season record of every team from played games, straight up and against the spread.
+
+    Ties count as neither win nor loss; games without a line count in neither cover,
+    push nor failure.  With ``before_week`` only earlier weeks count, so that a game of that
+    week can use the record without knowing its own result.
+    """
+    played = games.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    if before_week is not None:
+        played = played.where(F.col("week") < before_week)
+    margin, line = F.col("home_score") - F.col("away_score"), F.nanvl("spread_line", F.lit(None).cast("double"))
+    sides = F.array(
+        F.struct(F.col("home_team").alias("team"), margin.alias("margin"), (margin - line).alias("ats")),
+        F.struct(F.col("away_team").alias("team"), (-margin).alias("margin"), (line - margin).alias("ats")),
+    )
+    return played.select("season", F.inline(sides)).groupBy("team", "season").agg(
+        F.count("*").alias("games"), F.count_if(F.col("margin") > 0).alias("wins"), F.count_if(F.col("margin") < 0).alias("losses"),
+        F.count_if(F.col("ats") > 0).alias("covers"), F.count_if(F.col("ats") == 0).alias("pushes"), F.count_if(F.col("ats") < 0).alias("failures"),
+        F.avg("ats").alias("mean_ats_margin"),
+    )
+
+
 def matchup_history(games: DataFrame) -> DataFrame:
     """Season head-to-head record of every ordered team pair, from played games.
 
@@ -190,23 +212,8 @@ def orient_matchup(games: DataFrame) -> DataFrame:
     )
 
 
-def parse_seasons(spec: str | int | Sequence[int]) -> list[int]:
-    """Seasons from ``2019-2021`` (inclusive), ``2019,2021``, a single season or a list."""
-    if isinstance(spec, int):
-        return [spec]
-    if not isinstance(spec, str):
-        return [int(s) for s in spec]
-    spec = spec.strip()
-    if "-" in spec:
-        lo, hi = (int(p) for p in spec.split("-", 1))
-        if hi < lo:
-            raise ValueError(f"empty season range {spec!r}")
-        return list(range(lo, hi + 1))
-    return [int(p) for p in spec.replace(" ", ",").split(",") if p]
-
-
 def read_seasons(games: DataFrame, seasons: str | Sequence[int] | DataFrame) -> DataFrame:
-    """Games of the chosen seasons: a range, a list, or the seasons of another table.
+    """Games of the chosen seasons: a text range such as ``2019-2021`` (inclusive), a list, or the seasons of another table.
 
     A table of seasons is applied as a ``left_semi`` join on its distinct
     non-null seasons, so it never has to pass through the driver.
@@ -214,7 +221,10 @@ def read_seasons(games: DataFrame, seasons: str | Sequence[int] | DataFrame) ->
     if isinstance(seasons, DataFrame):
         present = seasons.select("season").where(F.col("season").isNotNull()).distinct()
         return games.join(present, "season", "left_semi")
-    return games.where(F.col("season").isin(parse_seasons(seasons)))
+    if isinstance(seasons, str):
+        first, _, last = seasons.partition("-")
+        return games.where(F.col("season").between(int(first), int(last or first)))
+    return games.where(F.col("season").isin(list(seasons)))
 
 
 def season_extent(games: DataFrame) -> DataFrame:

@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many rows a seeded cap uses the distributed ordinal instead of a top-k.
-TOP_K_LIMIT = 100_000
-
-
 def ordinal(df: DataFrame, order: Sequence[str | Column], name: str = "pos", ranges: int | None = None) -> DataFrame:
     """Append a 1-based position in ``order`` (which should be total) without a single-task sort.
 
@@ -108,7 +104,7 @@ def cap_rows(df: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly ``max_rows`` rows when there are more; all rows otherwise.
 
     Rows are ranked by a seeded hash of their content; exact repeats stay
-    separate rows.  A small cap is a bounded top-k; a large one uses the
+    separate rows.  The ranks come from the
     distributed ordinal, with a row id as the last sort key so that a group
     of exact repeats (which share every other key) spreads over ranges
     instead of filling one task.  Repeats are identical, so which of them
@@ -118,8 +114,6 @@ def cap_rows(df: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
         raise ValueError("max_rows must not be negative")
     hashed = df.withColumn("_h", seeded_key(seed, df.columns))
     order = ["_h", *df.columns]
-    if max_rows <= TOP_K_LIMIT:
-        return hashed.orderBy(*order).limit(max_rows).drop("_h")
     tagged = hashed.withColumn("_row", F.monotonically_increasing_id())
     return ordinal(tagged, [*order, "_row"], name="_pos").where(F.col("_pos") <= max_rows).drop("_h", "_row", "_pos")
 

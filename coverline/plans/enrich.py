@@ -278,28 +278,12 @@ def extract_injury_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return INJ.extract_injury_rows(feed(spark, data_dir, "injury_pages"))
 
 
-# Seed of the placeholder sentiment score used when no news table is supplied.
-SENTIMENT_SEED = 17
-
-
-def placeholder_sentiment(team: str, season: str = "season", week: str = "week", seed: int = SENTIMENT_SEED) -> F.Column:
-    """A stand-in news sentiment for one team-week: uniform in [-1, 1], two decimals.
-
-    Where no scored news is supplied, each team-week gets a draw that is a
-    pure function of team, season, week and seed, so reruns, retried tasks
-    and both sides of every game agree, and no shuffle is needed.
-    """
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(team), F.col(season), F.col(week)), F.lit(1_000_001))
-    return F.bround(draw.cast("double") / F.lit(500_000.0) - F.lit(1.0), 2)
-
-
 def attach_sentiment(spark: SparkSession, data_dir: str, sentiment: DataFrame | None = None) -> DataFrame:
     """Each side's news sentiment and the home side's press-conference count.
 
     A team-week table (``team, season, week, sentiment, pressers``) is used
-    when given or landed beside the feeds as ``sentiment``; otherwise the
-    placeholder score stands in and the home side counts its one scheduled
-    pre-game press conference.
+    when given or landed beside the feeds as ``sentiment``; without one all
+    three columns are NULL.
     """
     g = games(spark, data_dir, ["season", "week", "home_team", "away_team"])
     if sentiment is None:
@@ -307,13 +291,8 @@ def attach_sentiment(spark: SparkSession, data_dir: str, sentiment: DataFrame |
     if sentiment is not None:
         out = attach_sentiment_table(g, sentiment)
     else:
-        out = g.withColumns(
-            {
-                "home_sentiment": placeholder_sentiment("home_team"),
-                "away_sentiment": placeholder_sentiment("away_team"),
-                "coach_pressers": F.lit(1).cast("long"),
-            }
-        )
+        none = F.lit(None)
+        out = g.withColumns({"home_sentiment": none.cast("double"), "away_sentiment": none.cast("double"), "coach_pressers": none.cast("long")})
     return out.select("game_id", "season", "week", "home_team", "away_team", "home_sentiment", "away_sentiment", "coach_pressers")
 
 

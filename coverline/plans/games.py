@@ -241,3 +241,19 @@ SELECT game_id, season, week, game_type, game_date, weekday, gametime, home_team
        away_score, result, total, overtime, spread_line, home_spread_close, total_line, home_moneyline,
        away_moneyline, roof, surface, temp, wind, location, referee, stadium_id, stadium, loaded_at
 FROM games"""
+
+
+def team_ats_record(spark: SparkSession, data_dir: str, before_week: int | None = None) -> DataFrame:
+    """Each team's season record, straight up and against the spread."""
+    g = games(spark, data_dir, ["season", "week", "home_team", "away_team", "home_score", "away_score", "spread_line"])
+    return G.team_ats_record(g, before_week)
+
+
+TEAM_ATS_RECORD_SQL = f"""WITH {GAMES_CTE},
+played AS (SELECT *, home_score - away_score AS m, CASE WHEN NOT isnan(spread_line) THEN spread_line END AS line
+           FROM games WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
+sides AS (SELECT home_team AS team, season, m, m - line AS ats FROM played
+          UNION ALL SELECT away_team, season, -m, line - m FROM played)
+SELECT team, season, count(*) AS games, count(*) FILTER (m > 0) AS wins, count(*) FILTER (m < 0) AS losses,
+       count(*) FILTER (ats > 0) AS covers, count(*) FILTER (ats = 0) AS pushes, count(*) FILTER (ats < 0) AS failures, avg(ats) AS mean_ats_margin
+FROM sides GROUP BY team, season"""

@@ -12,7 +12,7 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import feed
-from coverline.session import materialize, path_exists, scratch_path
+from coverline.session import list_children, mark, materialize, path_exists, scratch_path
 from coverline.streaming import jobs as S
 
 
@@ -41,7 +41,7 @@ def stream_odds_consensus(spark: SparkSession, data_dir: str, workspace: str | N
 
 
 def upsert_schedules(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Merge the game feed's deliveries into the incremental game table (batches by load year) and return it."""
+    """Merge the game feed's deliveries into the incremental game table and return it."""
     out = workspace or scratch_path(spark, "games-upsert")
     S.upsert_deliveries(spark, feed(spark, data_dir, "schedules"), out)
     return S.read_games(spark, out)
@@ -133,21 +133,23 @@ def weekly_refresh(spark: SparkSession, data_dir: str, as_of: str = "2025-12-24"
     from coverline.sources.io import write_partitioned
 
     out = workspace or scratch_path(spark, "weekly-refresh")
-    new_batches = S.upsert_deliveries(spark, feed(spark, data_dir, "schedules"), f"{out}/games")
+    S.upsert_deliveries(spark, feed(spark, data_dir, "schedules"), f"{out}/games")
+    built = list_children(spark, f"{out}/_built")  # batches whose seasons the feature table holds
     plays_table = f"{out}/plays/table"
-    before = spark.read.parquet(plays_table).select(F.max("batch_id")).first()[0] if path_exists(spark, plays_table) else None
     S.stream_plays(spark, landed_files(data_dir, "plays"), plays_table, f"{out}/plays/checkpoint")
     changed: set[int] = set()
+    new_batches: set[str] = set()
     if path_exists(spark, plays_table):
         fresh = spark.read.parquet(plays_table)
-        if before is not None:
-            fresh = fresh.where(F.col("batch_id") > before)
-        changed = {r["season"] for r in fresh.select("season").distinct().collect() if r["season"] is not None}
-    if new_batches:
+        fresh = fresh.where(~F.concat(F.lit("plays-"), "batch_id").isin(built))
+        rows = fresh.select("season", F.concat(F.lit("plays-"), "batch_id").alias("batch")).distinct().collect()
+        changed, new_batches = {r["season"] for r in rows if r["season"] is not None}, {r["batch"] for r in rows}
+    new_games = set(list_children(spark, f"{out}/games/_committed")) - set(built)
+    if new_games:
         changed |= {
             r["season"]
             for r in spark.read.parquet(f"{out}/games/deliveries")
-            .where(F.col("batch").cast("string").isin(new_batches))
+            .where(F.col("batch").cast("string").isin(sorted(new_games)))
             .select("season").distinct().collect()
             if r["season"] is not None
         }
@@ -157,4 +159,6 @@ def weekly_refresh(spark: SparkSession, data_dir: str, as_of: str = "2025-12-24"
         if path_exists(spark, features_path):
             features = features.where(F.col("season").isin(sorted(changed)))
         write_partitioned(features, features_path, ["season"])
+    for batch in sorted(new_batches | new_games):
+        mark(spark, f"{out}/_built/{batch}")
     return predict_week(spark, data_dir, as_of=as_of, workspace=f"{out}/weekly")

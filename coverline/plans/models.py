@@ -143,7 +143,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 # The two boosted settings compared: many shallow-rate trees, and fewer-leaf trees at a lower rate.
 COMPARED_BOOSTING = {
     "boosted_depth6": MD.BoostSettings(rounds=100, learning_rate=0.3, max_depth=6, row_sample=1.0, column_sample=1.0),
-    "boosted_leaves31": MD.BoostSettings(rounds=100, learning_rate=0.1, max_depth=5, row_sample=1.0, column_sample=1.0),
+    "boosted_leaves31": MD.BoostSettings(rounds=100, learning_rate=0.1, max_depth=4, row_sample=1.0, column_sample=1.0),
 }
 
 

@@ -14,26 +14,10 @@ def _data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def test_placeholder_is_bounded_stable_and_per_team_week(spark):
-    out = enrich.attach_sentiment(spark, _data("odd"))
-    games = enrich.games(spark, _data("odd"), ["season", "week", "home_team", "away_team"])
-    assert out.count() == games.count()
-    rows = out.toPandas()
-    for side in ("home_sentiment", "away_sentiment"):
-        assert rows[side].between(-1.0, 1.0).all()
-        assert (rows[side] * 100).round(6).mod(1).eq(0).all()
-    assert (rows["coach_pressers"] == 1).all()
-    # A team has one score per season and week, whichever side it plays on.
-    sides = pd.concat(
-        [
-            rows[["home_team", "season", "week", "home_sentiment"]].set_axis(["team", "season", "week", "s"], axis=1),
-            rows[["away_team", "season", "week", "away_sentiment"]].set_axis(["team", "season", "week", "s"], axis=1),
-        ]
-    )
-    assert sides.groupby(["team", "season", "week"])["s"].nunique().max() == 1
-    again = enrich.attach_sentiment(spark, _data("odd")).repartition(7).toPandas()
-    merged = rows.merge(again, on="game_id", suffixes=("", "_again"))
-    assert (merged["home_sentiment"] == merged["home_sentiment_again"]).all()
+def test_no_table_gives_no_sentiment(spark, tmp_path):
+    spark.read.parquet(f"{_data('odd')}/schedules.parquet").write.parquet(f"{tmp_path}/schedules.parquet")
+    out = enrich.attach_sentiment(spark, str(tmp_path)).toPandas()
+    assert len(out) and out[["home_sentiment", "away_sentiment", "coach_pressers"]].isna().all(axis=None)
 
 
 def test_supplied_table_matches_plain_lookup(spark):

@@ -43,13 +43,12 @@ def test_cap_rows_exact_and_keeps_repeats_separate(spark):
     assert SP.cap_rows(df, 100, seed=3).count() == 60
 
 
-def test_large_cap_matches_top_k_with_a_hot_group_of_copies(spark, monkeypatch):
+def test_cap_is_exact_and_repeatable_with_a_hot_group_of_copies(spark):
     # A third of the rows are copies of one row, so they share every sort key but the row id.
     rows = [("hot", 7)] * 200 + [(f"g{i}", i) for i in range(400)]
     df = spark.createDataFrame(rows, "game_id string, play_id long").repartition(5)
     want = sorted(tuple(r) for r in SP.cap_rows(df, 300, seed=3).collect())
-    monkeypatch.setattr(SP, "TOP_K_LIMIT", 10)
-    got = sorted(tuple(r) for r in SP.cap_rows(df, 300, seed=3).collect())
+    got = sorted(tuple(r) for r in SP.cap_rows(df.repartition(3), 300, seed=3).collect())
     assert len(got) == 300 and got == want
 
 
@@ -83,3 +82,13 @@ def test_written_split_verifies_and_detects_tampering(spark, tmp_path):
     result = {(r["check"], r["column"]): r["passed"] for r in store.verify_split(spark, path).collect()}
     assert result[("fingerprint", "test")] is False
     assert result[("fingerprint", "train")] is True
+
+
+def test_a_split_written_over_another_leaves_nothing_of_it(spark, tmp_path):
+    from coverline.sources.splits_store import write_split
+
+    games = spark.createDataFrame([(f"g{i}", 2018 + i % 4) for i in range(80)], "game_id string, season int")
+    for split in (SP.split_random(games, ["game_id"], 0.3, 5), SP.split_temporal(games)):
+        write_split(spark, split, str(tmp_path / "split"), "test", {}, "games")
+    stored = spark.read.parquet(str(tmp_path / "split" / "data"))
+    assert stored.count() == stored.select("game_id").distinct().count() == 80
