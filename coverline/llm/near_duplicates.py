@@ -37,7 +37,7 @@ class _WordHashes(dict):
     """64-bit hash per word, remembered for the words of recent texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Stretches remembered per Python worker, about 250 MB.
-REMEMBERED = 1_200_000
+#: Stretches remembered per Python worker, about 100 MB.
+REMEMBERED = 500_000
 #: Stretches merged side by side, and characters of text encoded in one go.
 _TOGETHER, _CHARACTERS = 8_000, 1_000_000
 
