@@ -73,12 +73,12 @@ def ingest_odds(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Land odds snapshots with resolved game keys as line-delimited JSON tagged by year, and read them back."""
     out = target or scratch_path(spark, "odds")
     landed = resolve_odds_keys(feed(spark, data_dir, "odds_snapshots"))
-    landed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year_tag").json(out, timestampNTZFormat=JSON_TIME)
+    landed.write.mode("overwrite").option("partitionOverwriteMode", "static").option("timestampNTZFormat", JSON_TIME).partitionBy("year_tag").json(out)
     from pyspark.sql import types as T
 
     extra = [T.StructField("key_game", T.StringType()), T.StructField("key_season", T.IntegerType()), T.StructField("n_markets", T.IntegerType())]
     schema = T.StructType(list(SCHEMAS["odds_snapshots"].fields) + extra)
-    back = spark.read.schema(schema).json(out, timestampNTZFormat=JSON_TIME)
+    back = spark.read.schema(schema).option("timestampNTZFormat", JSON_TIME).json(out)
     return back.select("snapshot_seq", "key_game", "key_season", "week", "home_team", "away_team", "n_markets", "captured_at")
 
 
@@ -91,7 +91,7 @@ FROM odds_snapshots"""
 def write_odds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all snapshots as one JSON-lines dataset tagged by year; lines written per year."""
     out = target or scratch_path(spark, "odds-json")
-    feed(spark, data_dir, "odds_snapshots").write.mode("overwrite").json(out, timestampNTZFormat=JSON_TIME)
+    feed(spark, data_dir, "odds_snapshots").write.mode("overwrite").option("timestampNTZFormat", JSON_TIME).json(out)
     written = spark.read.text(out)
     return (
         written.select(F.get_json_object("value", "$.year_tag").cast("int").alias("year_tag"))
