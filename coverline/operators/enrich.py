@@ -22,7 +22,6 @@ PREDICTION_SOURCES = ("xgb", "rf", "lgbm", "market_consensus")
 # Matchup measures that describe the pair, and how a reversed row is mirrored.
 MATCHUP_SWAPS = (("wins", "losses"), ("ats_wins", "ats_losses"))
 MATCHUP_NEGATE = ("avg_margin", "avg_ats_margin")
-MATCHUP_SAME = ("games_played", "is_divisional")
 MATCHUP_COLUMNS = ("games_played", "wins", "losses", "ats_wins", "ats_losses", "is_divisional", "avg_margin", "avg_ats_margin")
 
 
@@ -151,12 +150,6 @@ def blend_confidence(predictions: DataFrame) -> DataFrame:
     )
 
 
-def blend_confidence_columns(wide: DataFrame, sources: Sequence[str] = PREDICTION_SOURCES) -> DataFrame:
-    """The same row mean over the ``<source>_confidence`` columns of a wide game row."""
-    arr = F.array_compact(F.array(*[F.col(f"{s}_confidence") for s in sources]))
-    return wide.withColumn("model_confidence", mean_of_array(arr))
-
-
 def attach_injuries(games: DataFrame, summary: DataFrame) -> DataFrame:
     """Each side's injury summary on team code, season and week; NULL team groups never match."""
     cols = ["total_injuries", "out_count", "questionable_count", "ir_count", "ol_injured", "qb_status"]

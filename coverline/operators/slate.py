@@ -1,8 +1,8 @@
 """Weekly slate preparation: as-of form, starters, schedule fills and default imputation.
 
 Unplayed games have no plays of their own, so their features come from
-earlier games: an as-of carry-forward within each team (ordered by date,
-bounded by the calendar), modal starters, and means of the played games.
+earlier games: form over the latest games dated before each one, modal
+starters, and means of the played games.
 Scalar defaults are scalar subqueries, which Spark merges into one aggregate.
 """
 
@@ -13,8 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverline.functions import mean_of_field
 from coverline.operators.games import stack_sides
-from coverline.operators.windows import carry_forward, previous_rows_mean
+from coverline.operators.plays import FORM_STATS
+from coverline.operators.windows import latest_before
 
 UNKNOWN = "unknown"
 
@@ -24,57 +26,53 @@ def unplayed_games(games: DataFrame, plays: DataFrame) -> DataFrame:
     return games.join(plays.select("game_id").distinct(), "game_id", "left_anti")
 
 
-def slate_form(games: DataFrame, primary: DataFrame, slate: DataFrame, window: int = 3) -> DataFrame:
-    """Per slate game and side: the team's last passer and means over its last ``window`` played games.
-
-    Only primary-passer rows of games dated strictly before the slate game
-    count.  Post-game means over each played row (that row and the
-    ``window - 1`` before it, in season, week and game order) are computed
-    first; each slate row then carries forward the state of the team's
-    latest earlier-dated played game.  Both steps are two-level windows
-    (per team and season or year, then per team over those slots), so a team
-    code holding a large share of the rows is not windowed in one task.
+def _played(games: DataFrame, primary: DataFrame) -> DataFrame:
+    """Primary-passer rows with the date of their game."""
+    return primary.join(games.select("game_id", "game_date"), "game_id").withColumnRenamed("posteam", "team")
+
+
+def _sides(slate: DataFrame) -> DataFrame:
+    return stack_sides(slate, carry=("game_date",)).drop("opponent")
+
+
+def _per_game(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per game from its two side rows, the columns named after their side."""
+    picks = [F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{c}") for side in ("home", "away") for c in columns]
+    return sides.groupBy("game_id").agg(*picks)
+
+
+def form_before(played: DataFrame, sides: DataFrame, key: str, stats: Sequence[str], windows: Sequence[int], name: str) -> DataFrame:
+    """Add to each side row the means over its key's last ``w`` games dated before its own game, and the last of them.
+
+    ``last_game`` holds that game's passer and passer id.  Games are ranked by
+    season, week and game id; without an earlier game everything added is NULL.
     """
-    dates = games.select("game_id", "game_date")
-    played = primary.join(dates, "game_id").where(F.col("game_date").isNotNull())
-    trailing = previous_rows_mean(
-        played, "posteam", ["season", "week"], ["game_id"], ["qb_epa_per_play", "success_rate"], [window],
-        name="_trail_{value}", include_current=True,
-    )
-    state = F.struct(
-        F.col("passer").alias("last_passer"),
-        F.col("_trail_qb_epa_per_play").alias("l3_epa"),
-        F.col("_trail_success_rate").alias("l3_success"),
-    )
-    played_rows = trailing.select(
-        F.col("posteam").alias("team"), "game_date", F.lit(1).alias("_kind"), "season", "week", "game_id",
-        F.lit(None).cast("string").alias("side"), F.lit(None).cast("string").alias("slate_game"), state.alias("_state"),
-    )
-    sides = stack_sides(slate.select("game_id", "home_team", "away_team", "game_date"), carry=("game_date",))
-    slate_rows = sides.where(F.col("team").isNotNull()).select(
-        "team", "game_date", F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("season"),
-        F.lit(None).cast("int").alias("week"), F.lit(None).cast("string").alias("game_id"), "side",
-        F.col("game_id").alias("slate_game"), F.lit(None).cast(played_rows.schema["_state"].dataType).alias("_state"),
-    )
-    # Played rows of a date sort after slate rows of that date (_kind), so only strictly earlier games count.
-    carried = (
-        carry_forward(
-            played_rows.unionByName(slate_rows), "team", [F.year("game_date")],
-            ["game_date", "_kind", "season", "week", "game_id"], "_state", "_carried",
-        )
-        .where(F.col("_kind") == 0)
-        .select("slate_game", "side", F.when(F.col("game_date").isNotNull(), F.col("_carried")).alias("_asof"))
+    values = dict.fromkeys([*stats, "passer", "passer_id"])
+    latest = latest_before(played, sides, key, "game_date", ["season", "week", "game_id"], list(values), max(windows), "_latest")
+    lasts = {f"_last{w}": F.slice("_latest", 1, int(w)) for w in windows}
+    means = {name.format(value=s, w=w): mean_of_field(f"_last{w}", s) for w in windows for s in stats}
+    last_game = F.get("_latest", F.lit(0))
+    joined = sides.join(latest, [key, "game_date"], "left").withColumns(lasts)
+    return joined.withColumns({**means, "last_game": F.struct(last_game["passer"].alias("passer"), last_game["passer_id"].alias("passer_id"))}).drop("_latest", *lasts)
+
+
+def slate_form(games: DataFrame, primary: DataFrame, slate: DataFrame, window: int = 3) -> DataFrame:
+    """Per slate game and side: the team's last passer and means over its last ``window`` games dated before the slate game."""
+    form = form_before(_played(games, primary), _sides(slate), "team", ("qb_epa_per_play", "success_rate"), [window], "{value}")
+    named = form.select(
+        "game_id", "side", F.col("last_game.passer").alias("last_passer"),
+        F.col("qb_epa_per_play").alias("l3_epa"), F.col("success_rate").alias("l3_success"),
     )
-    out = slate.select("game_id")
-    for side in ("home", "away"):
-        s = carried.where(F.col("side") == side).select(
-            F.col("slate_game").alias("game_id"),
-            F.col("_asof.last_passer").alias(f"{side}_last_passer"),
-            F.col("_asof.l3_epa").alias(f"{side}_l3_epa"),
-            F.col("_asof.l3_success").alias(f"{side}_l3_success"),
-        )
-        out = out.join(s, "game_id", "left")
-    return out
+    return slate.select("game_id").join(_per_game(named, ("last_passer", "l3_epa", "l3_success")), "game_id", "left")
+
+
+def pregame_form(games: DataFrame, primary: DataFrame, slate: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """The feature table's form columns for games without plays: each side's team, and the passer of its last game."""
+    played = _played(games, primary)
+    team = form_before(played, _sides(slate), "team", FORM_STATS, windows, "TEAM_{value}_L{w}")
+    team = team.withColumn("passer_id", F.col("last_game.passer_id")).drop("last_game")
+    both = form_before(played, team, "passer_id", FORM_STATS, windows, "QB_{value}_L{w}")
+    return _per_game(both, [f"{kind}_{s}_L{w}" for kind in ("TEAM", "QB") for w in windows for s in FORM_STATS])
 
 
 def fill_from_schedule(slate: DataFrame, games: DataFrame) -> DataFrame:

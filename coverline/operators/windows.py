@@ -7,8 +7,8 @@ within ``(key, slot)`` (a slot is a coarse time bucket such as season and
 week), each slot contributes only its last ``W`` rows to a per-key window over
 slots (bounded by the calendar, not by data volume), and the two are joined
 back.  Results equal a single window over ``key`` ordered by ``slot`` and
-``tiebreak``.  The as-of carry-forward (the last value before each row) is
-built the same way, with each slot handing on only its last value.
+``tiebreak``.  The as-of lookup keeps only the newest rows of each day, so its
+window over a key's days is bounded by the calendar as well.
 """
 
 from __future__ import annotations
@@ -34,16 +34,13 @@ def previous_rows_mean(
     values: Sequence[str],
     windows: Sequence[int],
     name: str = "{value}_L{w}",
-    include_current: bool = False,
 ) -> DataFrame:
     """Append, per row, the mean of each value over the previous ``w`` rows of its key.
 
     Rows are ordered by ``slot`` then ``tiebreak`` (which together must be a
     total order within a key).  The first row of a key gets NULL; fewer than
-    ``w`` earlier rows give the mean of those that exist.  With
-    ``include_current`` the window is the row itself and the ``w - 1`` rows
-    before it.  Rows with a NULL key are kept with NULL means and belong to
-    no window.
+    ``w`` earlier rows give the mean of those that exist.  Rows with a NULL
+    key are kept with NULL means and belong to no window.
     """
     if not windows or any(int(w) <= 0 for w in windows):
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
@@ -57,7 +54,7 @@ def previous_rows_mean(
     in_slot = Window.partitionBy(*part).orderBy(*order_cols)
     staged = keyed.withColumns(
         {
-            "_prev_in_slot": F.collect_list(event).over(in_slot.rowsBetween(-depth, 0 if include_current else -1)),
+            "_prev_in_slot": F.collect_list(event).over(in_slot.rowsBetween(-depth, -1)),
             "_rn": F.row_number().over(in_slot),
             "_n": F.count(F.lit(1)).over(Window.partitionBy(*part)),
         }
@@ -90,42 +87,38 @@ def previous_rows_mean(
     return result.unionByName(unkeyed)
 
 
-def carry_forward(
+def latest_before(
     rows: DataFrame,
+    asked: DataFrame,
     key: str,
-    slot: Sequence[str | Column],
-    order: Sequence[str | Column],
-    value: str,
+    day: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    n: int,
     out: str,
 ) -> DataFrame:
-    """Append ``out``: the last non-NULL ``value`` among the earlier rows of the row's key.
-
-    Rows are ordered by ``order``; ``slot`` must be a coarse function of that
-    order (a year of a date, a season), so that earlier slots hold only
-    earlier rows.  This is an as-of lookup done in two levels, like
-    :func:`previous_rows_mean`: rows are carried forward within
-    ``(key, slot)``, each slot hands on its last value to a per-key window
-    over slots (bounded by the calendar), and a row with nothing earlier in
-    its own slot takes the value handed on from the slots before.  Rows with
-    a NULL key get NULL.
+    """For each distinct ``key`` and ``day`` of ``asked``: the key's top ``n`` rows by ``order`` among those of earlier days.
+
+    ``out`` is an array of structs of the order and value columns, greatest
+    first, empty when there is no earlier row.  ``order`` need not follow the
+    days: a postponed game counts from the day it is played, at its place in
+    the season.  Rows without a key or day count for nothing and get no answer.
+
+    Only the top ``n`` rows of each key and day are windowed over the key.
+    The running top ``n`` is a chain of running maxima: whatever loses against the
+    first place competes for the second, and so on.
     """
-    slot_cols = [F.col(c) if isinstance(c, str) else c for c in slot]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    slot_names = [f"_slot{i}" for i in range(len(slot_cols))]
-    keyed = rows.where(F.col(key).isNotNull()).withColumns(dict(zip(slot_names, slot_cols)))
-    part = [key, *slot_names]
-    within = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    staged = keyed.withColumn("_within", F.last(value, ignorenulls=True).over(within))
-    position = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
-    ends = keyed.groupBy(*part).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), position)).alias("_end")
-    )
-    across = Window.partitionBy(key).orderBy(*slot_names).rowsBetween(Window.unboundedPreceding, -1)
-    before = ends.select(*part, F.last("_end", ignorenulls=True).over(across).alias("_before"))
-    carried = (
-        staged.join(before, part, "left")
-        .withColumn(out, F.coalesce(F.col("_within"), F.col("_before")))
-        .drop("_within", "_before", *slot_names)
-    )
-    unkeyed = rows.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast(rows.schema[value].dataType))
-    return carried.unionByName(unkeyed)
+    known = F.col(key).isNotNull() & F.col(day).isNotNull()
+    item = F.struct(*[F.col(c) for c in (*order, *values)])
+    newest = Window.partitionBy(key, day).orderBy(*[F.col(c).desc() for c in order])
+    best = rows.where(known).withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= n).select(key, day, item.alias("_in0"))
+    questions = asked.where(known).select(key, day).distinct().withColumn("_in0", F.lit(None).cast(best.schema["_in0"].dataType))
+    # A question sorts before the rows of its own day, so those do not count.
+    earlier = Window.partitionBy(key).orderBy(F.col(day), F.col("_in0").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    events = best.unionByName(questions)
+    for i in range(n):
+        coming, place = F.col(f"_in{i}"), F.col(f"_place{i}")
+        events = events.withColumn(f"_place{i}", F.max(coming).over(earlier))
+        events = events.withColumn(f"_in{i + 1}", F.when(coming.isNotNull() & place.isNotNull(), F.least(coming, place)))
+    places = F.array_compact(F.array(*[F.col(f"_place{i}") for i in range(n)]))
+    return events.where(F.col("_in0").isNull()).select(key, day, places.alias(out))

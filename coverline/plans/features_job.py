@@ -17,10 +17,14 @@ from coverline.session import materialize, scratch_path
 from coverline.sources.io import write_partitioned
 from coverline.sources.tables import SCHEMAS, read_feed_if_present
 
-# Per-side form columns the feature table carries from the primary-passer rows.
-FORM_COLUMNS = (
-    "passer_id", "qb_epa_per_play", "TEAM_qb_epa_per_play_L3", "TEAM_success_rate_L3", "QB_qb_epa_per_play_L3",
-)
+LINE_COLUMNS = ("line_spread", "home_ml", "away_ml", "total_close", "book")
+TRAIT_COLUMNS = ("altitude", "turf_type", "home_field_advantage")
+FORM_WINDOWS = (3, 5)
+
+
+def form_columns(windows: Sequence[int]) -> list[str]:
+    """The columns each side takes from its primary passer's row: same-game facts, then form per window."""
+    return ["passer_id", "qb_epa_per_play", "low_sample", *[f"{kind}_{s}_L{w}" for kind in ("TEAM", "QB") for w in windows for s in P.FORM_STATS]]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,9 +33,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], SCHEMAS[name])
 
 
-def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] = (3, 5)) -> tuple[DataFrame, DataFrame]:
+def build_features(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = FORM_WINDOWS, min_dropbacks: int = 10
+) -> tuple[DataFrame, DataFrame]:
     """The wide game table (lazy) and the stadium coverage report.
 
+    ``windows`` are the form windows in games; a primary passer with fewer
+    than ``min_dropbacks`` dropbacks is flagged as a low sample.
+
     Each enrichment is a left join on keys of the game table; lookups that
     are one row per team are small and broadcast by adaptive execution,
     while play-derived form is reduced to one row per game and team before
@@ -41,12 +50,18 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
     # The game table is read by every enrichment branch, so it is checkpointed once.
     g = materialize(G.conform_games(_table(spark, data_dir, "schedules")))
-    stadiums = C.conform_stadiums(_table(spark, data_dir, "stadiums"))
+    landed_stadiums = _table(spark, data_dir, "stadiums")
+    stadiums = C.conform_stadiums(landed_stadiums)
+    # Teams that share a stadium repeat its traits; a game takes one row of them, and one of its betting lines.
+    traits = E.keep_first(landed_stadiums.select("stadium_id", *TRAIT_COLUMNS), "stadium_id", TRAIT_COLUMNS)
+    matched = E.join_lines(g, _table(spark, data_dir, "betting_lines")).where(F.col("line_id").isNotNull())
+    lines = E.keep_first(matched.select("game_id", "line_id", *LINE_COLUMNS), "game_id", ("line_id", *LINE_COLUMNS)).select("game_id", *LINE_COLUMNS)
     conditions = C.conform_conditions(_table(spark, data_dir, "game_conditions"))
     plays = _table(spark, data_dir, "plays")
     predictions = _table(spark, data_dir, "model_predictions")
 
-    primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
+    primary = P.primary_passer(P.passer_game_stats(P.prepare_plays(plays)))
+    primary = materialize(primary.withColumn("low_sample", (F.col("dropbacks") < min_dropbacks).cast("int")))
     team = P.team_form(primary, windows)
     qb = P.passer_form(primary, windows).select("game_id", "posteam", *[f"QB_{s}_L{w}" for w in windows for s in P.FORM_STATS])
     form = team.join(qb, ["game_id", "posteam"], "left")
@@ -61,11 +76,13 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
         ("label", lambda df: G.spread_flags(G.label_cover(df))),
         ("venue", lambda df: C.venue_conditions(C.travel_miles(C.resolve_venue(df, stadiums, conditions), stadiums))),
         ("weather", lambda df: E.attach_weather(df, conditions)),
+        ("lines", lambda df: df.join(lines, "game_id", "left")),
         ("trends", lambda df: df.join(trends.select("game_id", *E.MATCHUP_COLUMNS), "game_id", "left")),
         ("predictions", lambda df: E.attach_model_predictions(df, predictions)),
         ("blend", lambda df: df.join(E.blend_confidence(predictions), "game_id", "left")),
-        ("form", lambda df: E.attach_form(df, form, FORM_COLUMNS)),
+        ("form", lambda df: E.attach_form(df, form, form_columns(windows))),
         ("rest", lambda df: C.rest_flags(C.rest_days(df))),
+        ("traits", lambda df: E.attach_stadium_traits(df, traits)),
         ("metrics", lambda df: E.attach_team_metrics(df, _table(spark, data_dir, "team_metrics"))),
         ("injuries", lambda df: E.attach_injuries(df, summary)),
         ("referee", lambda df: E.attach_referee(df, _table(spark, data_dir, "referee_stats"))),
@@ -78,31 +95,20 @@ def build_features(spark: SparkSession, data_dir: str, windows: Sequence[int] =
         out = step(out)
         added[name] = [c for c in out.columns if c not in before]
     # Columns keep the table's documented order: games, then each enrichment in turn.
-    order = ("label", "rest", "venue", "weather", "metrics", "injuries", "referee", "trends", "market", "predictions", "blend", "form")
+    order = ("label", "lines", "rest", "venue", "traits", "weather", "metrics", "injuries", "referee", "trends", "market", "predictions", "blend", "form")
     out = out.select(*g.columns, *[c for name in order for c in added[name]])
 
     coverage = C.coverage_report(C.stadium_coverage(g.select("game_id", "home_team", "away_team"), stadiums))
     return out, coverage
 
 
-def build_game_features(spark: SparkSession, data_dir: str, target: str | None = None, windows: Sequence[int] = (3, 5)) -> DataFrame:
+def build_game_features(
+    spark: SparkSession, data_dir: str, target: str | None = None, windows: Sequence[int] = FORM_WINDOWS, min_dropbacks: int = 10
+) -> DataFrame:
     """Build the wide feature table, write it partitioned by season with its coverage report, read it back."""
     out = target or scratch_path(spark, "features")
-    features, coverage = build_features(spark, data_dir, windows)
+    features, coverage = build_features(spark, data_dir, windows, min_dropbacks)
     write_partitioned(features, out, ["season"])
     coverage.write.mode("overwrite").parquet(out + "_coverage")
     back = spark.read.parquet(out)
     return back.select(*features.columns)
-
-
-FEATURE_TABLE_COLUMNS = (
-    "game_id", "season", "week", "home_team", "away_team", "game_date", "home_spread_close", "ats_result", "home_favorite",
-    "home_rest_days", "away_rest_days", "home_travel_miles", "away_travel_miles", "stadium_roof_effective",
-    "weather_temp_f", "home_dvoa", "away_dvoa", "home_total_injuries", "away_total_injuries", "ref_penalties",
-    "avg_margin", "home_consensus_spread", "model_confidence", "home_TEAM_qb_epa_per_play_L3", "away_TEAM_qb_epa_per_play_L3",
-)
-
-
-def feature_table_columns(df: DataFrame) -> DataFrame:
-    """The headline columns of the feature table, in a fixed order."""
-    return df.select(*[F.col(c) for c in FEATURE_TABLE_COLUMNS])

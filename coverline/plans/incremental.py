@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from coverline.ml import bundle as B
 from coverline.ml import models as MD
-from coverline.operators import context as C
 from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import feed
+from coverline.plans.features_job import FORM_WINDOWS
 from coverline.session import list_children, mark, materialize, path_exists, scratch_path
 from coverline.streaming import jobs as S
 
@@ -56,14 +56,21 @@ SUMMARY_COLUMNS = (
 )
 
 
-def slate_features(g: DataFrame, plays: DataFrame, slate: DataFrame) -> DataFrame:
-    """Model inputs for a slate: schedule fills, imputed gaps, rest, as-of team form and starters.
+def slate_features(table: DataFrame, g: DataFrame, plays: DataFrame, slate: DataFrame) -> DataFrame:
+    """Model inputs for a slate: its rows of the feature table, with gaps filled from the schedule and earlier games.
 
-    History windows run over all games before the slate is cut, so form and
-    rest keep their history.
+    The slate has every column the model was trained on.  Form, which the
+    table knows only for games with plays, is that of the games dated before.
     """
-    filled = SL.fill_from_schedule(slate, g).select("game_id", "over_under_line", "stadium_roof_effective", "stadium_surface")
-    rows = g.join(filled, "game_id")
+    filled = SL.fill_from_schedule(slate, g).select(
+        "game_id", "over_under_line", F.col("stadium_roof_effective").alias("_roof"), F.col("stadium_surface").alias("_surface")
+    )
+    rows = table.join(filled, "game_id").withColumns(
+        {
+            "stadium_roof_effective": F.coalesce("stadium_roof_effective", "_roof"),
+            "stadium_surface": F.coalesce("stadium_surface", "_surface"),
+        }
+    ).drop("_roof", "_surface")
     donor = g.where(F.col("home_score").isNotNull())
     rows = SL.impute_defaults(rows, donor, ("spread_line", "total_line", "temp", "wind"), ("roof", "surface", "stadium_roof_effective", "stadium_surface"))
     rows = rows.withColumns(
@@ -73,19 +80,9 @@ def slate_features(g: DataFrame, plays: DataFrame, slate: DataFrame) -> DataFram
         }
     )
     rows = G.spread_flags(rows)
-    rest = C.rest_flags(C.rest_days(g.select("game_id", "home_team", "away_team", "game_date"))).drop("home_team", "away_team", "game_date")
-    rows = rows.join(rest, "game_id", "left")
     primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
-    form = SL.slate_form(g, primary, rows).select(
-        "game_id",
-        F.col("home_l3_epa").alias("home_TEAM_qb_epa_per_play_L3"),
-        F.col("home_l3_success").alias("home_TEAM_success_rate_L3"),
-        F.col("away_l3_epa").alias("away_TEAM_qb_epa_per_play_L3"),
-        F.col("away_l3_success").alias("away_TEAM_success_rate_L3"),
-        "home_last_passer",
-        "away_last_passer",
-    )
-    rows = rows.join(form, "game_id", "left")
+    form = SL.pregame_form(g, primary, rows, FORM_WINDOWS)
+    rows = rows.drop(*[c for c in form.columns if c != "game_id"]).join(form, "game_id", "left")
     return SL.resolve_starters(rows, primary, P.modal_starter(primary))
 
 
@@ -103,20 +100,20 @@ def predict_week(
     Without a saved ``bundle`` the training job runs first (fast settings)
     and its bundle is used.
     """
-    from coverline.plans.models import align_columns, train_cover_model
+    from coverline.plans.models import feature_table, train_cover_model
 
     out = workspace or scratch_path(spark, "weekly")
     if bundle is None:
         bundle = f"{out}/model/bundle"
         if not path_exists(spark, f"{bundle}/meta"):
             train_cover_model(spark, data_dir, target=f"{out}/model")
-    model, roles, _, _ = B.load_bundle(spark, bundle)
+    model, _, _, _ = B.load_bundle(spark, bundle)
     g = G.conform_games(feed(spark, data_dir, "schedules"))
     slate = G.week_slate(g, season, week, as_of)
-    filled = slate_features(g, feed(spark, data_dir, "plays"), slate)
+    filled = slate_features(feature_table(spark, data_dir), g, feed(spark, data_dir, "plays"), slate)
     filled.write.mode("overwrite").parquet(f"{out}/filled_slate")
     stored = spark.read.parquet(f"{out}/filled_slate")
-    scored = MD.score(model, align_columns(stored, roles))
+    scored = MD.score(model, stored)
     scored.write.mode("overwrite").parquet(f"{out}/predictions")
     summary = spark.read.parquet(f"{out}/predictions").select(*SUMMARY_COLUMNS)
     summary.write.mode("overwrite").parquet(f"{out}/summary")

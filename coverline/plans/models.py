@@ -25,13 +25,6 @@ def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.label_cover(games(spark, data_dir, cols))
 
 
-def align_columns(df: DataFrame, roles: FE.FeatureRoles) -> DataFrame:
-    """Add any model input the table lacks, as NULL (it then encodes as 0 or all zeros)."""
-    missing = {c: F.lit(None).cast("double") for c in roles.numeric if c not in df.columns}
-    missing.update({c: F.lit(None).cast("string") for c in roles.categorical if c not in df.columns})
-    return df.withColumns(missing) if missing else df
-
-
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input columns and their roles for the game table."""
     roles = FE.select_features(_games(spark, data_dir))
@@ -108,9 +101,8 @@ def fit_boosted_on_games(spark: SparkSession, data_dir: str, settings: MD.BoostS
     return Fitted(model, roles, FE.layout(model.pipeline, roles), test)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, fast: bool = True) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, settings: MD.BoostSettings = MD.BoostSettings.fast()) -> DataFrame:
     """Three-class boosted trees; class probabilities and predicted label for held-out labelled games."""
-    settings = MD.BoostSettings.fast() if fast else MD.BoostSettings()
     fitted = fit_boosted_on_games(spark, data_dir, settings)
     return MD.score(fitted.model, fitted.test).select("game_id", *MD.PROB_COLUMNS, "pred_label")
 
@@ -238,7 +230,8 @@ def importance_frame(spark: SparkSession, model: MD.CoverModel, order: Sequence[
     return df.orderBy(F.col("gain").desc(), "position").select("feature", "gain")
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job's table with one row per game, played or not."""
     from coverline.plans.features_job import build_features
 
     from coverline.operators.enrich import keep_first
@@ -256,14 +249,28 @@ def train_cover_model(
     test_seasons: Sequence[int] | None = None,
     max_rows: int | None = None,
     seed: int = 42,
-    fast: bool = True,
+    settings: MD.BoostSettings = MD.BoostSettings.fast(),
     target: str | None = None,
 ) -> DataFrame:
     """The training job: label, split by season, encode the feature table, fit boosted trees, score the hold-out,
     write metrics, feature importance, the model bundle and hold-out predictions, and return the hold-out rows."""
     out = target or scratch_path(spark, "cover-model")
+    return fit_cover_model(spark, data_dir, out, settings, train_seasons, test_seasons, max_rows, seed).test
+
+
+def fit_cover_model(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+    train_seasons: Sequence[int] | None = None,
+    test_seasons: Sequence[int] | None = None,
+    max_rows: int | None = None,
+    seed: int = 42,
+) -> Fitted:
+    """The work of :func:`train_cover_model`, returning the fitted model as well; everything written is under ``out``."""
     # The feature table is read many times (split checks, vocabularies, fits, scoring), so it is written once.
-    _feature_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/feature_table")
+    feature_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/feature_table")
     table = FE.encode_labels(spark.read.parquet(f"{out}/feature_table"))
     split = SP.split_by_seasons(table, train_seasons, test_seasons)
     train = split.where(F.col("split") == "train")
@@ -271,7 +278,6 @@ def train_cover_model(
         train = SP.cap_rows(train, max_rows, seed)
     test = split.where(F.col("split") == "test")
     roles = FE.select_features(table.drop("label", "split"))
-    settings = MD.BoostSettings.fast() if fast else MD.BoostSettings()
     model = MD.fit_boosted(train, FE.feature_pipeline(roles), settings)
     order = FE.layout(model.pipeline, roles)
     holdout = MD.score(model, test).select(
@@ -290,31 +296,32 @@ def train_cover_model(
         "n_features": len(order), "rounds": settings.rounds,
     }
     B.save_bundle(spark, model, roles, order, metrics, f"{out}/bundle")
-    return stored
+    return Fitted(model, roles, order, stored)
 
 
-def model_bundle(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def model_bundle(
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+) -> DataFrame:
     """Train, save the bundle, reload it, check it scores every game identically, and return its feature table."""
     out = target or scratch_path(spark, "cover-model")
-    train_cover_model(spark, data_dir, target=out)
-    model, roles, order, _ = B.load_bundle(spark, f"{out}/bundle")
-    every_game = align_columns(spark.read.parquet(f"{out}/feature_table"), roles)
-    before = spark.read.parquet(f"{out}/predictions")
-    again = MD.score(model, every_game.join(before.select("game_id"), "game_id", "left_semi"))
+    fitted = fit_cover_model(spark, data_dir, out, settings)
+    model, _, order, _ = B.load_bundle(spark, f"{out}/bundle")
+    every_game = spark.read.parquet(f"{out}/feature_table")
+    before, again = MD.score(fitted.model, every_game), MD.score(model, every_game)
     diff = before.join(again.select("game_id", *[F.col(c).alias(f"_r_{c}") for c in MD.PROB_COLUMNS]), "game_id", "left")
     mismatched = diff.where(" OR ".join(f"NOT ({c} <=> _r_{c})" for c in MD.PROB_COLUMNS))
     if not mismatched.isEmpty():
-        raise AssertionError("the reloaded model does not reproduce the saved hold-out scores")
+        raise AssertionError("the reloaded model does not reproduce the fitted model's scores")
     return FE.layout_frame(spark, order)
 
 
-def score_games(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def score_games(
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+) -> DataFrame:
     """Apply the trained cover model to every game, played or not: class probabilities and predicted label."""
     out = target or scratch_path(spark, "cover-model")
-    train_cover_model(spark, data_dir, target=out)
-    model, roles, _, _ = B.load_bundle(spark, f"{out}/bundle")
-    g = align_columns(G.conform_games(feed(spark, data_dir, "schedules")), roles)
-    return MD.score(model, g).select("game_id", *MD.PROB_COLUMNS, "pred_label")
+    fitted = fit_cover_model(spark, data_dir, out, settings)
+    return MD.score(fitted.model, spark.read.parquet(f"{out}/feature_table")).select("game_id", *MD.PROB_COLUMNS, "pred_label")
 
 
 def prediction_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

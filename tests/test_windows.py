@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coverline.operators.windows import carry_forward, previous_rows_mean
+from coverline.operators.windows import latest_before, previous_rows_mean
 
 
 def _rows(seed: int):
@@ -46,37 +46,21 @@ def test_rejects_non_positive_windows(spark):
         previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [0, 3])
 
 
-@pytest.mark.parametrize("seed,parts", [(4, 1), (5, 6)])
-def test_including_current_row_matches_plain_window(spark, seed, parts):
-    df = spark.createDataFrame(_rows(seed), "k string, season int, week int, gid string, v double").repartition(parts)
-    got = previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [1, 3], include_current=True)
-    plain = Window.partitionBy("k").orderBy("season", "week", "gid")
-    want = df.withColumns(
-        {f"v_L{w}": F.when(F.col("k").isNotNull(), F.avg("v").over(plain.rowsBetween(-(w - 1), 0))) for w in (1, 3)}
-    )
-    a = {r["gid"]: (r["v_L1"], r["v_L3"]) for r in got.collect()}
-    b = {r["gid"]: (r["v_L1"], r["v_L3"]) for r in want.collect()}
-    assert a.keys() == b.keys()
-    for gid in a:
-        for x, y in zip(a[gid], b[gid]):
-            assert (x is None and y is None) or abs(x - y) < 1e-9, gid
-
-
-@pytest.mark.parametrize("seed,parts", [(6, 1), (7, 5)])
-def test_carry_forward_matches_plain_last_value(spark, seed, parts):
+@pytest.mark.parametrize("seed,parts,n", [(4, 1, 3), (5, 6, 1), (6, 3, 2)])
+def test_latest_before_matches_a_search_of_all_rows(spark, seed, parts, n):
     rng = random.Random(seed)
-    rows = []
-    for (k, season, week, gid, v) in _rows(seed):
-        # Some rows carry no value, as slate rows do; they take the last value before them.
-        rows.append((k, season, week, gid, None if rng.random() < 0.3 else round(v, 3)))
-    df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(parts)
-    got = carry_forward(df, "k", ["season"], ["season", "week", "gid"], "v", "carried")
-    plain = Window.partitionBy("k").orderBy("season", "week", "gid").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.withColumn("carried", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(plain)))
-    a = {r["gid"]: r["carried"] for r in got.collect()}
-    b = {r["gid"]: r["carried"] for r in want.collect()}
-    assert a == b
-    assert sum(v is not None for v in a.values()) > len(a) // 2
+    # Days do not follow season and week, some rows have no day, and some rows are repeated.
+    rows = [(k, None if rng.random() < 0.05 else rng.randrange(25), s, w, g, v) for (k, s, w, g, v) in _rows(seed)]
+    rows += rows[:20]
+    asked = [(k, d) for k in ("hot", "k1", "k2", "absent", None) for d in (None, 0, 1, 7, 12, 24, 40)] * 2
+    df = spark.createDataFrame(rows, "k string, day int, season int, week int, gid string, v double").repartition(parts)
+    questions = spark.createDataFrame(asked, "k string, day int")
+    got = latest_before(df, questions, "k", "day", ["season", "week", "gid"], ["v"], n, "found").collect()
+    assert {(r["k"], r["day"]) for r in got} == {(k, d) for k, d in asked if k is not None and d is not None}
+    assert len(got) == 4 * 6
+    for r in got:
+        earlier = [(s, w, g, v) for (k, d, s, w, g, v) in rows if k == r["k"] and d is not None and d < r["day"]]
+        assert [tuple(x) for x in r["found"]] == sorted(earlier, reverse=True)[:n]
 
 
 def test_null_values_are_skipped_like_avg(spark):
@@ -92,16 +76,3 @@ def test_null_values_are_skipped_like_avg(spark):
     assert any(v is None for v in b.values()) and any(v is not None for v in b.values())
     for gid in a:
         assert (a[gid] is None and b[gid] is None) or abs(a[gid] - b[gid]) < 1e-9, gid
-
-
-def test_carry_forward_with_missing_slot_values_matches_plain_window(spark):
-    rng = random.Random(11)
-    rows = []
-    for (k, season, week, gid, v) in _rows(11):
-        # Some rows have no season, as games without a date have no year.
-        rows.append((k, None if rng.random() < 0.1 else season, week, gid, None if rng.random() < 0.3 else round(v, 3)))
-    df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(3)
-    got = carry_forward(df, "k", ["season"], ["season", "week", "gid"], "v", "carried")
-    plain = Window.partitionBy("k").orderBy("season", "week", "gid").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.withColumn("carried", F.when(F.col("k").isNotNull(), F.last("v", ignorenulls=True).over(plain)))
-    assert {r["gid"]: r["carried"] for r in got.collect()} == {r["gid"]: r["carried"] for r in want.collect()}
