@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions import mean_of_array, norm_team
+from coverline.functions import norm_team
 from coverline.operators.games import orient_matchup
 
 # Sources of outside predictions, in output order.
