@@ -6,7 +6,9 @@ anchor seen twice can repeat.  Stretches that are equal as a whole are settled b
 counting.  The rest meet the others of their anchor in one task, where their right and
 left surroundings are put in suffix-array order by a deep-shallow sort: array sorting on
 the first bytes, then a blind trie for the groups that still tie.  The common prefixes
-of neighbours in both orders tell exactly which windows occur twice.
+of neighbours in both orders tell exactly which windows occur twice.  An anchor with more
+stretches than a task should hold, such as one in a very common passage, is never
+gathered: its windows are counted by their hashes, wherever they are.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm.common import stored
@@ -28,6 +30,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(24)
 #: Windows looked at in one go; their places must fit in 24 bits.
 _STEP = 2**22
+#: Different stretches of one anchor that a task may sort (about 7 MB); beyond it their windows are counted.
+CROWD = 20_000
+#: Neighbouring windows whose common part is counted before they are.
+_BLOCK = 12
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -174,6 +180,31 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield settled(held)
 
 
+def _count_windows(stretches: DataFrame) -> DataFrame:
+    """What ``_settle`` returns, for stretches (``anchor``, ``stretch``, ``place``, ``bytes``) of anchors that no task could hold.
+
+    A window is named by the number of bytes before its anchor.  If no other stretch has the
+    part common to a block of neighbouring windows, none of them repeats; the others are counted one by one.
+    Every group is a count, combined before the shuffle, so its size does not matter.
+    """
+    lefts = F.sequence(F.greatest(F.lit(0), F.col("place") + SPAN - F.length("bytes")), F.least(F.lit(_REST), F.col("place")))
+    block = lambda left: F.floor(left / _BLOCK).cast("int")
+
+    def alone(parts: Column, start, length: int, rows: DataFrame, name: str) -> DataFrame:
+        named = F.transform(parts, lambda k: F.struct(k.alias("part"), F.xxhash64(F.substr("bytes", F.col("place") - start(k) + 1, F.lit(length))).alias("hash")))
+        counted = rows.select("anchor", "stretch", F.explode(named).alias("p")).groupBy("anchor", "p.part", "p.hash").agg(F.count("*").alias("n"), F.min("stretch").alias("stretch"))
+        sole = counted.where("n = 1").groupBy("anchor", "stretch").agg(F.collect_set("part").alias(name))
+        return rows.join(sole, ["anchor", "stretch"], "left").withColumn(name, F.coalesce(name, F.array().cast("array<int>")))
+
+    blocks = stored(alone(F.array_distinct(F.transform(lefts, block)), lambda k: k * _BLOCK, SPAN - _BLOCK + 1, stretches, "sole_blocks"), "blocks")
+    shared = F.filter(lefts, lambda left: ~F.array_contains("sole_blocks", block(left)))
+    windows = alone(shared, lambda left: left, SPAN, blocks, "sole_windows")
+    starts = F.array_sort(F.transform(F.array_except(shared, "sole_windows"), lambda left: F.col("place") - left))
+    edge = lambda step: F.filter("starts", lambda at: ~F.array_contains("starts", at + step))
+    return windows.select("anchor", "stretch", starts.alias("starts")).select(
+        "anchor", "stretch", F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last")).cast("array<struct<first:int,last:int>>").alias("runs"))
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Per distinct text that holds repeats: ``key``, ``n_bytes``, ``text`` and ``windows``, the (first, last) runs of
     window starts whose ``SPAN`` bytes also start elsewhere.
@@ -198,14 +229,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     stretches = places.groupBy("anchor", "stretch").agg(F.sum("count").alias("n"), F.min(F.struct("key", "n_bytes", "place", "first", "last")).alias("sample"))
     stretches = stored(stretches, "stretches")
-    doubtful = stretches.where("n = 1").select("anchor").distinct()
-    wanted = stretches.join(doubtful, "anchor", "left_semi").select("anchor", "stretch", "sample.*")
+    doubtful = stretches.groupBy("anchor").agg(F.min("n").alias("least"), (F.count("*") > CROWD).alias("crowded")).where("least = 1")
+    doubtful = stored(doubtful.select("anchor", "crowded"), "doubtful")
+    wanted = stretches.join(doubtful, "anchor").select("anchor", "stretch", "sample.*", "crowded")
     touched = places.select("key", "n_bytes").distinct().hint("merge")
     texts = stored(long_enough.select(*key, "text").join(touched, ["key", "n_bytes"], "left_semi").dropDuplicates(["key", "n_bytes"]), "texts")
     taken = wanted.join(texts, ["key", "n_bytes"]).select(
-        "anchor", "stretch", "place", F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + SPAN).alias("bytes"))
-    sorted_ = taken.repartition("anchor").sortWithinPartitions("anchor")
+        "anchor", "stretch", "place", F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + SPAN).alias("bytes"), "crowded")
+    sorted_ = taken.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     settled = sorted_.mapInPandas(_settle, "anchor long, stretch long, runs array<struct<first:int,last:int>>")
+    if not doubtful.where("crowded").isEmpty():
+        settled = settled.unionByName(_count_windows(stored(taken.where("crowded").drop("crowded"), "crowded")))
 
     whole = stretches.where("n > 1").select("anchor", "stretch", F.lit(None).cast("array<struct<first:int,last:int>>").alias("runs"))
     known = whole.unionByName(settled.join(stretches.where("n = 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi"))
