@@ -29,6 +29,8 @@ FORM_STATS = ("qb_epa_per_play", "success_rate", "comp_pct", "int_rate", "sack_r
 
 # Key of a play: rows equal on it are re-sent copies of one play.
 PLAY_KEY = ("game_id", "play_id")
+# Play ids that travel together; a game has some four to five thousand.
+PLAY_STRETCH = 1024
 
 
 def coerce_columns(plays: DataFrame) -> DataFrame:
@@ -74,16 +76,16 @@ def dedupe_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> Data
     """Keep re-sent copies once.
 
     Copies are exact, so a ``distinct`` over the columns a query needs (the
-    play key always among them) removes exactly the copies.  Every column is
-    a grouping key, so Spark plans a hash aggregate with map-side combining
-    rather than sorting whole rows, and rows spread over tasks by the whole
-    row, so a game or passer holding a large share of plays is no hot task;
-    the later per-passer sums combine map-side before they shuffle.
+    play key always among them) removes exactly the copies.  Plays travel by
+    game and stretch of play ids: the plays of a game meet in a few tasks, so
+    later sums combine there before they shuffle, while a game id holding a
+    large share of all plays spreads over as many tasks as its play ids need.
     """
     if columns is None:
         return plays.distinct()
     keep = list(dict.fromkeys([*PLAY_KEY, *columns]))
-    return plays.select(*keep).distinct()
+    stretch = F.floor(F.col("play_id") / PLAY_STRETCH).alias("_stretch")
+    return plays.select(*keep, stretch).repartition("game_id", "_stretch").distinct().drop("_stretch")
 
 
 # Columns the passer statistics read from a play.
@@ -221,11 +223,11 @@ def team_form(primary: DataFrame, windows: Sequence[int] = (3, 5), stats: Sequen
     Games are ordered by season, week and game id; seasons do not reset the
     window, and a team's first game has NULL form.  The window is the
     two-level one of :func:`previous_rows_mean`, so even a team code that
-    carries a large share of all rows is windowed per season and week in
-    many tasks rather than in one.
+    carries a large share of all rows is windowed in many tasks rather than
+    in one.
     """
     return previous_rows_mean(
-        primary, "posteam", ["season", "week"], ["game_id"], stats, windows, name="TEAM_{value}_L{w}"
+        primary, "posteam", ["season", "week", "game_id"], stats, windows, name="TEAM_{value}_L{w}"
     )
 
 
@@ -236,7 +238,7 @@ def passer_form(primary: DataFrame, windows: Sequence[int] = (3, 5), stats: Sequ
     is an ordinary id, and a hot one, which the two-level window absorbs.
     """
     return previous_rows_mean(
-        primary, "passer_id", ["season", "week"], ["game_id", "posteam"], stats, windows, name="QB_{value}_L{w}"
+        primary, "passer_id", ["season", "week", "game_id", "posteam"], stats, windows, name="QB_{value}_L{w}"
     )
 
 

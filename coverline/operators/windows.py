@@ -2,12 +2,11 @@
 
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task.
 Play-level keys such as a placeholder passer id can hold a large share of all
-rows, so the rolling means here are computed in two levels: rows are windowed
-within ``(key, slot)`` (a slot is a coarse time bucket such as season and
-week), each slot contributes only its last ``W`` rows to a per-key window over
-slots (bounded by the calendar, not by data volume), and the two are joined
-back.  Results equal a single window over ``key`` ordered by ``slot`` and
-``tiebreak``.  The as-of lookup keeps only the newest rows of each day, so its
+rows, so the rolling means here are computed in two levels: all rows are cut into
+ranges of about equal size along key and order, rows are windowed within their
+range, each range contributes only its last ``W`` rows to a per-key window over
+ranges, and the two are joined back.  Results equal a single window over ``key``.
+The as-of lookup keeps only the newest rows of each day, so its
 window over a key's days is bounded by the calendar as well.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.functions import mean_of_field
+from coverline.session import materialize
 
 
 def _last(arr: Column, n: int) -> Column:
@@ -29,59 +29,56 @@ def _last(arr: Column, n: int) -> Column:
 def previous_rows_mean(
     rows: DataFrame,
     key: str,
-    slot: Sequence[str],
-    tiebreak: Sequence[str],
+    order: Sequence[str],
     values: Sequence[str],
     windows: Sequence[int],
     name: str = "{value}_L{w}",
 ) -> DataFrame:
     """Append, per row, the mean of each value over the previous ``w`` rows of its key.
 
-    Rows are ordered by ``slot`` then ``tiebreak`` (which together must be a
-    total order within a key).  The first row of a key gets NULL; fewer than
+    ``order`` must be a total order within a key.  The first row of a key gets NULL; fewer than
     ``w`` earlier rows give the mean of those that exist.  Rows with a NULL
     key are kept with NULL means and belong to no window.
     """
     if not windows or any(int(w) <= 0 for w in windows):
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
     depth = max(windows)
-    slot_cols = list(slot)
-    order_cols = list(tiebreak)
-    part = [key, *slot_cols]
+    part = [key, "_range"]
     event = F.struct(*[F.col(v).cast("double").alias(v) for v in values])
 
-    keyed = rows.where(F.col(key).isNotNull())
-    in_slot = Window.partitionBy(*part).orderBy(*order_cols)
+    # Written once: the ranges are drawn from a sample, so a repeated task could cut them elsewhere.
+    keyed = materialize(rows.where(F.col(key).isNotNull()).repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*part).orderBy(*order)
     staged = keyed.withColumns(
         {
-            "_prev_in_slot": F.collect_list(event).over(in_slot.rowsBetween(-depth, -1)),
-            "_rn": F.row_number().over(in_slot),
+            "_prev_in_range": F.collect_list(event).over(in_range.rowsBetween(-depth, -1)),
+            "_rn": F.row_number().over(in_range),
             "_n": F.count(F.lit(1)).over(Window.partitionBy(*part)),
         }
     )
 
-    # Each slot hands on only its last `depth` rows, sorted by the tiebreak.
+    # Each range hands on only its last `depth` rows of a key, in order.
     tails = (
         staged.where(F.col("_rn") > F.col("_n") - depth)
         .groupBy(*part)
         .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), event.alias("e")))).alias("_tail"))
         .select(*part, F.transform("_tail", lambda x: x["e"]).alias("_tail"))
     )
-    across = Window.partitionBy(key).orderBy(*slot_cols).rowsBetween(-depth, -1)
+    across = Window.partitionBy(key).orderBy("_range").rowsBetween(-depth, -1)
     history = tails.select(
         *part, _last(F.flatten(F.collect_list("_tail").over(across)), depth).alias("_history")
     )
 
     joined = staged.join(history, part, "left")
-    empty = F.filter(F.col("_prev_in_slot"), lambda x: F.lit(False))
-    prev = F.concat(F.coalesce(F.col("_history"), empty), F.col("_prev_in_slot"))
+    empty = F.filter(F.col("_prev_in_range"), lambda x: F.lit(False))
+    prev = F.concat(F.coalesce(F.col("_history"), empty), F.col("_prev_in_range"))
     lasts = {f"_prev_w{w}": _last(F.col("_prev"), int(w)) for w in windows}
     means = {name.format(value=v, w=w): mean_of_field(f"_prev_w{w}", v) for w in windows for v in values}
     result = (
         joined.withColumn("_prev", prev)
         .withColumns(lasts)
         .withColumns(means)
-        .drop("_prev", "_prev_in_slot", "_rn", "_n", "_history", *lasts)
+        .drop("_range", "_prev", "_prev_in_range", "_rn", "_n", "_history", *lasts)
     )
     unkeyed = rows.where(F.col(key).isNull()).withColumns({c: F.lit(None).cast("double") for c in means})
     return result.unionByName(unkeyed)

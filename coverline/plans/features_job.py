@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, windows: Sequence[int] = FORM_WINDOWS, min_dropbacks: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    windows: Sequence[int] = FORM_WINDOWS,
+    min_dropbacks: int = 10,
+    merged: Mapping[str, DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The wide game table (lazy) and the stadium coverage report.
 
+    Tables in ``merged`` (by name) take the place of those in ``data_dir``.
+
     ``windows`` are the form windows in games; a primary passer with fewer
     than ``min_dropbacks`` dropbacks is flagged as a low sample.
 
@@ -48,25 +54,30 @@ def build_features(
     """
     if not windows or any(int(w) <= 0 for w in windows):
         raise ValueError(f"window sizes must be positive, got {list(windows)!r}")
+    given = merged or {}
+
+    def table(name: str) -> DataFrame:
+        return given[name] if name in given else _table(spark, data_dir, name)
+
     # The game table is read by every enrichment branch, so it is checkpointed once.
-    g = materialize(G.conform_games(_table(spark, data_dir, "schedules")))
-    landed_stadiums = _table(spark, data_dir, "stadiums")
+    g = materialize(G.conform_games(table("schedules")))
+    landed_stadiums = table("stadiums")
     stadiums = C.conform_stadiums(landed_stadiums)
     # Teams that share a stadium repeat its traits; a game takes one row of them, and one of its betting lines.
     traits = E.keep_first(landed_stadiums.select("stadium_id", *TRAIT_COLUMNS), "stadium_id", TRAIT_COLUMNS)
-    matched = E.join_lines(g, _table(spark, data_dir, "betting_lines")).where(F.col("line_id").isNotNull())
+    matched = E.join_lines(g, table("betting_lines")).where(F.col("line_id").isNotNull())
     lines = E.keep_first(matched.select("game_id", "line_id", *LINE_COLUMNS), "game_id", ("line_id", *LINE_COLUMNS)).select("game_id", *LINE_COLUMNS)
-    conditions = C.conform_conditions(_table(spark, data_dir, "game_conditions"))
-    plays = _table(spark, data_dir, "plays")
-    predictions = _table(spark, data_dir, "model_predictions")
+    conditions = C.conform_conditions(table("game_conditions"))
+    plays = table("plays")
+    predictions = table("model_predictions")
 
     primary = P.primary_passer(P.passer_game_stats(P.prepare_plays(plays)))
     primary = materialize(primary.withColumn("low_sample", (F.col("dropbacks") < min_dropbacks).cast("int")))
     team = P.team_form(primary, windows)
     qb = P.passer_form(primary, windows).select("game_id", "posteam", *[f"QB_{s}_L{w}" for w in windows for s in P.FORM_STATS])
     form = team.join(qb, ["game_id", "posteam"], "left")
-    trends = E.attach_matchup_trends(g.select("game_id", "season", "home_team", "away_team", "location"), _table(spark, data_dir, "matchup_trends"))
-    summary = INJ.summarize_injuries(INJ.map_team_names(_table(spark, data_dir, "injury_reports")))
+    trends = E.attach_matchup_trends(g.select("game_id", "season", "home_team", "away_team", "location"), table("matchup_trends"))
+    summary = INJ.summarize_injuries(INJ.map_team_names(table("injury_reports")))
 
     # Enrichments keyed by game id come first, while the games are still
     # partitioned by game, so consecutive joins on it share one partitioning;
@@ -83,10 +94,10 @@ def build_features(
         ("form", lambda df: E.attach_form(df, form, form_columns(windows))),
         ("rest", lambda df: C.rest_flags(C.rest_days(df))),
         ("traits", lambda df: E.attach_stadium_traits(df, traits)),
-        ("metrics", lambda df: E.attach_team_metrics(df, _table(spark, data_dir, "team_metrics"))),
+        ("metrics", lambda df: E.attach_team_metrics(df, table("team_metrics"))),
         ("injuries", lambda df: E.attach_injuries(df, summary)),
-        ("referee", lambda df: E.attach_referee(df, _table(spark, data_dir, "referee_stats"))),
-        ("market", lambda df: E.attach_market(df, M.market_consensus(_table(spark, data_dir, "odds_snapshots")))),
+        ("referee", lambda df: E.attach_referee(df, table("referee_stats"))),
+        ("market", lambda df: E.attach_market(df, M.market_consensus(table("odds_snapshots")))),
     ]
     out = g
     added: dict[str, list[str]] = {}

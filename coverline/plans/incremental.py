@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import feed
-from coverline.plans.features_job import FORM_WINDOWS
+from coverline.plans.features_job import FORM_WINDOWS, build_features
+from coverline.plans.models import feature_table, fit_cover_model
 from coverline.session import list_children, mark, materialize, path_exists, scratch_path
+from coverline.sources.io import write_partitioned
 from coverline.streaming import jobs as S
 
 
@@ -94,68 +98,79 @@ def predict_week(
     week: int | None = None,
     bundle: str | None = None,
     workspace: str | None = None,
+    merged: Mapping[str, DataFrame] | None = None,
+    built: DataFrame | None = None,
+    settings: MD.BoostSettings = MD.BoostSettings.fast(),
 ) -> DataFrame:
     """The weekly job: pick the week, fill its slate, score it with the saved model, write slate, predictions and summary.
 
-    Without a saved ``bundle`` the training job runs first (fast settings)
-    and its bundle is used.
+    Without a saved ``bundle`` the training job runs first, with ``settings``, and its
+    bundle is used.  ``merged`` holds game feed and plays that take the place of those
+    in ``data_dir``, and ``built`` a stored table of the feature job.
     """
-    from coverline.plans.models import feature_table, train_cover_model
-
-    out = workspace or scratch_path(spark, "weekly")
+    out, given = workspace or scratch_path(spark, "weekly"), merged or {}
+    schedules, plays = (given[name] if name in given else feed(spark, data_dir, name) for name in ("schedules", "plays"))
+    if built is None:
+        build_features(spark, data_dir, merged=given)[0].write.mode("overwrite").parquet(f"{out}/features")
+        built = spark.read.parquet(f"{out}/features")
     if bundle is None:
         bundle = f"{out}/model/bundle"
         if not path_exists(spark, f"{bundle}/meta"):
-            train_cover_model(spark, data_dir, target=f"{out}/model")
+            fit_cover_model(spark, data_dir, f"{out}/model", settings, built=built)
     model, _, _, _ = B.load_bundle(spark, bundle)
-    g = G.conform_games(feed(spark, data_dir, "schedules"))
+    g = G.conform_games(schedules)
     slate = G.week_slate(g, season, week, as_of)
-    filled = slate_features(feature_table(spark, data_dir), g, feed(spark, data_dir, "plays"), slate)
-    filled.write.mode("overwrite").parquet(f"{out}/filled_slate")
-    stored = spark.read.parquet(f"{out}/filled_slate")
-    scored = MD.score(model, stored)
-    scored.write.mode("overwrite").parquet(f"{out}/predictions")
-    summary = spark.read.parquet(f"{out}/predictions").select(*SUMMARY_COLUMNS)
-    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    slate_features(feature_table(spark, data_dir, built), g, plays, slate).write.mode("overwrite").parquet(f"{out}/filled_slate")
+    MD.score(model, spark.read.parquet(f"{out}/filled_slate")).write.mode("overwrite").parquet(f"{out}/predictions")
+    spark.read.parquet(f"{out}/predictions").select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, as_of: str = "2025-12-24", workspace: str | None = None) -> DataFrame:
+def prediction_summary(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+) -> DataFrame:
+    """Game facts, class probabilities and predicted label of the coming week's games and of the hold-out season's."""
+    out = workspace or scratch_path(spark, "summary")
+    week = predict_week(spark, data_dir, workspace=out, settings=settings)
+    facts = spark.read.parquet(f"{out}/model/feature_table").select("game_id", "home_spread_close", F.col("total_line").alias("over_under_line"), "game_date")
+    held_out = spark.read.parquet(f"{out}/model/predictions").join(facts, "game_id").join(week, "game_id", "left_anti")
+    return week.unionByName(held_out.select(*SUMMARY_COLUMNS))
+
+
+def weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2025-12-24",
+    workspace: str | None = None,
+    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+) -> DataFrame:
     """The weekly rerun: merge new deliveries, land new plays, rebuild changed seasons' features, predict the week.
 
-    Every step records its progress in the workspace, so a rerun with no new
-    input changes no table, and a rerun after a stop finishes the same tables.
+    Features and slate come from the merged tables, so what an earlier run merged
+    counts even when the feed no longer holds it.  Batches are marked once the feature table
+    holds their seasons: a rerun with no new input changes no table, and a rerun after a stop
+    finishes the same tables.
     """
-    from coverline.plans.features_job import build_features
-    from coverline.sources.io import write_partitioned
-
     out = workspace or scratch_path(spark, "weekly-refresh")
-    S.upsert_deliveries(spark, feed(spark, data_dir, "schedules"), f"{out}/games")
     built = list_children(spark, f"{out}/_built")  # batches whose seasons the feature table holds
-    plays_table = f"{out}/plays/table"
-    S.stream_plays(spark, landed_files(data_dir, "plays"), plays_table, f"{out}/plays/checkpoint")
-    changed: set[int] = set()
-    new_batches: set[str] = set()
-    if path_exists(spark, plays_table):
-        fresh = spark.read.parquet(plays_table)
-        fresh = fresh.where(~F.concat(F.lit("plays-"), "batch_id").isin(built))
-        rows = fresh.select("season", F.concat(F.lit("plays-"), "batch_id").alias("batch")).distinct().collect()
-        changed, new_batches = {r["season"] for r in rows if r["season"] is not None}, {r["batch"] for r in rows}
-    new_games = set(list_children(spark, f"{out}/games/_committed")) - set(built)
-    if new_games:
-        changed |= {
-            r["season"]
-            for r in spark.read.parquet(f"{out}/games/deliveries")
-            .where(F.col("batch").cast("string").isin(sorted(new_games)))
-            .select("season").distinct().collect()
-            if r["season"] is not None
-        }
+    S.upsert_deliveries(spark, feed(spark, data_dir, "schedules"), f"{out}/games")
+    S.stream_plays(spark, landed_files(data_dir, "plays"), f"{out}/plays/table", f"{out}/plays/checkpoint")
+    schedules = S.read_deliveries(spark, f"{out}/games").withColumn("batch", F.col("batch").cast("string"))
+    merged = {"schedules": schedules.drop("batch")}
+    batches = schedules.select("season", "batch")
+    if path_exists(spark, f"{out}/plays/table"):
+        plays = spark.read.parquet(f"{out}/plays/table")
+        merged["plays"] = plays.drop("batch_id")
+        batches = batches.union(plays.select("season", F.concat(F.lit("plays-"), "batch_id")))
+    # One row per season and new batch.
+    fresh = batches.where(~F.col("batch").isin(built)).distinct().collect()
     features_path = f"{out}/features"
-    if changed or not path_exists(spark, features_path):
-        features, _ = build_features(spark, data_dir)
+    if fresh:
+        features, _ = build_features(spark, data_dir, merged=merged)
         if path_exists(spark, features_path):
-            features = features.where(F.col("season").isin(sorted(changed)))
+            features = features.where(F.col("season").isin([r["season"] for r in fresh if r["season"] is not None]))
         write_partitioned(features, features_path, ["season"])
-    for batch in sorted(new_batches | new_games):
-        mark(spark, f"{out}/_built/{batch}")
-    return predict_week(spark, data_dir, as_of=as_of, workspace=f"{out}/weekly")
+        for batch in sorted({r["batch"] for r in fresh}):
+            mark(spark, f"{out}/_built/{batch}")
+    features = spark.read.parquet(features_path)
+    return predict_week(spark, data_dir, as_of=as_of, workspace=f"{out}/weekly", merged=merged, built=features, settings=settings)

@@ -230,13 +230,13 @@ def importance_frame(spark: SparkSession, model: MD.CoverModel, order: Sequence[
     return df.orderBy(F.col("gain").desc(), "position").select("feature", "gain")
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job's table with one row per game, played or not."""
+def feature_table(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    """The feature job's table, or one it has ``built`` before, with one row per game, played or not."""
     from coverline.plans.features_job import build_features
 
     from coverline.operators.enrich import keep_first
 
-    table, _ = build_features(spark, data_dir)
+    table = build_features(spark, data_dir)[0] if built is None else built
     # Repeated rating keys can repeat a game; models see one row per game (a fixed pick of the repeats).
     order = ["home_dvoa", "home_epa_per_play", "away_dvoa", "away_epa_per_play"]
     return keep_first(table, "game_id", order).select(*table.columns)
@@ -267,10 +267,14 @@ def fit_cover_model(
     test_seasons: Sequence[int] | None = None,
     max_rows: int | None = None,
     seed: int = 42,
+    built: DataFrame | None = None,
 ) -> Fitted:
-    """The work of :func:`train_cover_model`, returning the fitted model as well; everything written is under ``out``."""
+    """The work of :func:`train_cover_model`, returning the fitted model as well; everything written is under ``out``.
+
+    ``built`` is a stored table of the feature job, used instead of building it anew.
+    """
     # The feature table is read many times (split checks, vocabularies, fits, scoring), so it is written once.
-    feature_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/feature_table")
+    feature_table(spark, data_dir, built).write.mode("overwrite").parquet(f"{out}/feature_table")
     table = FE.encode_labels(spark.read.parquet(f"{out}/feature_table"))
     split = SP.split_by_seasons(table, train_seasons, test_seasons)
     train = split.where(F.col("split") == "train")
@@ -322,8 +326,3 @@ def score_games(
     out = target or scratch_path(spark, "cover-model")
     fitted = fit_cover_model(spark, data_dir, out, settings)
     return MD.score(fitted.model, spark.read.parquet(f"{out}/feature_table")).select("game_id", *MD.PROB_COLUMNS, "pred_label")
-
-
-def prediction_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The hold-out report of the training job: game facts, actual and predicted label, class probabilities."""
-    return train_cover_model(spark, data_dir, target=target)

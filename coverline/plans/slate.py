@@ -170,9 +170,9 @@ def backfill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
         if field in ("stadium_roof_effective", "stadium_surface"):
             defaults[field] = F.lit(SL.UNKNOWN)
         elif field == "home_favorite":
-            defaults[field] = F.lit(0)
+            defaults[field] = F.lit(None).cast("int")  # settled below by the filled spread
         else:
             defaults[field] = F.coalesce(played.select(F.avg(field)).scalar(), F.lit(0.0))
     slate = G.week_slate(g)
     out = SL.backfill_from_history(slate, history.drop("season", "week", "home_team", "away_team", "game_date"), BACKFILL_FIELDS, defaults)
-    return out.withColumn("home_favorite", F.coalesce(F.col("home_favorite"), (F.col("home_spread_close") < 0).cast("int")))
+    return out.withColumn("home_favorite", F.coalesce(F.col("home_favorite"), (F.col("home_spread_close") < 0).cast("int"), F.lit(0)))

@@ -8,7 +8,9 @@ from support import data_dir
 
 from coverline.ml import bundle as B
 from coverline.ml.models import PROB_COLUMNS, BoostSettings
+from coverline.operators.games import conform_games
 from coverline.plans import games, incremental, models
+from coverline.sources.tables import read_feed
 
 QUICK = BoostSettings(rounds=2, max_depth=2)
 
@@ -56,3 +58,40 @@ def test_score_games_scores_every_game(spark):
     scored = models.score_games(spark, data, settings=QUICK).collect()
     assert sorted(r["game_id"] for r in scored) == sorted(r["game_id"] for r in games.games(spark, data, ["season"]).collect())
     _check_probabilities(scored)
+
+
+def test_weekly_refresh_uses_what_it_merged_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    schedules, plays = (read_feed(spark, data_dir("odd"), name) for name in ("schedules", "plays"))
+    landed, workspace = str(tmp_path / "landed"), str(tmp_path / "run")
+    late = F.coalesce(F.col("season") == schedules.select(F.max("season")).first()[0], F.lit(False))
+
+    def deliver(part, name):
+        """The game feed holds only the newest deliveries; play files pile up."""
+        schedules.where(part).write.mode("overwrite").parquet(f"{landed}/schedules.parquet")
+        plays.where(part).coalesce(1).write.parquet(f"{landed}/plays-{name}.parquet")
+
+    def features(spark, data_dir, merged):
+        """Stands in for the feature job: each game with its number of plays."""
+        table = conform_games(merged["schedules"], ["season", "home_team", "home_score"])
+        return table.join(merged["plays"].groupBy("game_id").agg(F.countDistinct("play_id").alias("n_plays")), "game_id", "left"), None
+
+    monkeypatch.setattr(incremental, "build_features", features)
+    monkeypatch.setattr(incremental, "predict_week", lambda *_, **__: None)
+    deliver(~late, "early")
+    incremental.weekly_refresh(spark, landed, workspace=workspace)
+    deliver(late, "late")
+    with monkeypatch.context() as stop:
+        stop.setattr(incremental, "write_partitioned", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.weekly_refresh(spark, landed, workspace=workspace)
+    incremental.weekly_refresh(spark, landed, workspace=workspace)
+
+    whole, _ = features(spark, landed, {"schedules": schedules, "plays": plays})
+    got, want = (sorted(map(str, df.select(whole.columns).collect())) for df in (spark.read.parquet(f"{workspace}/features"), whole))
+    assert got == want and len(got) > 0
+
+
+def test_summary_holds_the_coming_week_and_the_hold_out_season_once(spark):
+    rows = incremental.prediction_summary(spark, data_dir("sf0.001"), settings=QUICK).collect()
+    assert rows[0].__fields__ == list(incremental.SUMMARY_COLUMNS) and len(rows) == len({r["game_id"] for r in rows})
+    _check_probabilities(rows)

@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from coverline.operators.windows import latest_before, previous_rows_mean
 
 
-def _rows(seed: int):
+def _rows(seed: int, weeks: int = 4):
     rng = random.Random(seed)
     rows = []
     for i in range(600):
         # One key holds about a third of the rows; a few rows have no key.
         key = "hot" if rng.random() < 0.33 else (None if rng.random() < 0.05 else f"k{rng.randrange(12)}")
-        rows.append((key, 2020 + rng.randrange(3), 1 + rng.randrange(4), f"g{i:04d}", rng.uniform(-2, 2)))
+        rows.append((key, 2020 + rng.randrange(3) * (weeks > 1), 1 + rng.randrange(weeks), f"g{i:04d}", rng.uniform(-2, 2)))
     return rows
 
 
-@pytest.mark.parametrize("seed,parts", [(1, 1), (2, 7), (3, 3)])
-def test_matches_plain_window(spark, seed, parts):
-    df = spark.createDataFrame(_rows(seed), "k string, season int, week int, gid string, v double").repartition(parts)
-    got = previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [3, 5])
+@pytest.mark.parametrize("seed,parts,weeks", [(1, 1, 4), (2, 7, 4), (3, 3, 1)])
+def test_matches_plain_window(spark, seed, parts, weeks):
+    df = spark.createDataFrame(_rows(seed, weeks), "k string, season int, week int, gid string, v double").repartition(parts)
+    got = previous_rows_mean(df, "k", ["season", "week", "gid"], ["v"], [3, 5])
     plain = Window.partitionBy("k").orderBy("season", "week", "gid")
     want = df.withColumns(
         {
@@ -43,7 +43,7 @@ def test_matches_plain_window(spark, seed, parts):
 def test_rejects_non_positive_windows(spark):
     df = spark.createDataFrame([("a", 1, 1, "g", 1.0)], "k string, season int, week int, gid string, v double")
     with pytest.raises(ValueError):
-        previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [0, 3])
+        previous_rows_mean(df, "k", ["season", "week", "gid"], ["v"], [0, 3])
 
 
 @pytest.mark.parametrize("seed,parts,n", [(4, 1, 3), (5, 6, 1), (6, 3, 2)])
@@ -67,7 +67,7 @@ def test_null_values_are_skipped_like_avg(spark):
     rng = random.Random(9)
     rows = [(k, s, w, g, None if rng.random() < 0.4 else v) for (k, s, w, g, v) in _rows(9)]
     df = spark.createDataFrame(rows, "k string, season int, week int, gid string, v double").repartition(4)
-    got = previous_rows_mean(df, "k", ["season", "week"], ["gid"], ["v"], [3])
+    got = previous_rows_mean(df, "k", ["season", "week", "gid"], ["v"], [3])
     plain = Window.partitionBy("k").orderBy("season", "week", "gid")
     want = df.withColumn("v_L3", F.when(F.col("k").isNotNull(), F.avg("v").over(plain.rowsBetween(-3, -1))))
     a = {r["gid"]: r["v_L3"] for r in got.collect()}
