@@ -6,11 +6,12 @@ on an exponential scale and truncated to one byte.  Registers of a union are
 the maxima of the parts' registers, and two sets agree on a register about as
 often as they share elements, so runs of registers ("bands") serve as join keys.
 
-Documents with equal sets are folded into one class first.  Within a band key
-every class is compared with a few pivots, never with every other member, and
-each comparison passes two gates: the likelihood of the joint registers, then
-the exact similarity of the full shingle sets.  Pivots beyond the first are only
-tried across groups that the first left apart.
+Documents with equal sets are folded into one class first.  Each comparison
+passes two gates: the likelihood of the joint registers, then the exact
+similarity of the full shingle sets.  Within a band key every class is first
+compared with the lowest id.  Classes that this leaves in different groups are
+then compared with their nearest neighbours by registers, and with more of them
+each round, until no pair of a band key is both apart and uncompared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.llm.common import stored
@@ -31,6 +32,10 @@ BASE = 1.125
 SLACK = 18.0
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _STEP = 512
+#: Members of a crowded band key are compared in blocks of about twice this many.
+CHUNK = 400
+#: Neighbours tried per class in the first round, and how much that grows with each further one.
+NEIGHBOURS, GROWTH = 4, 8
 
 
 class _WordHashes(dict):
@@ -136,6 +141,62 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def fewest_equal(similarity: float) -> int:
+    """Equal registers below which a pair's chance to reach the similarity is as slim as ``SLACK`` allows."""
+    n = BANDS * ROWS
+    expected = min(1 + np.log1p(-(1 - similarity) * (BASE - 1) / BASE) / np.log(BASE), 1 - 1e-9)
+    share = np.arange(1, n) / n
+    loss = n * (share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected)))
+    return int(np.argmax(loss <= SLACK)) + 1
+
+
+def nearest(number: int, within: bool, ids: np.ndarray, groups: np.ndarray, chunks: np.ndarray, table: np.ndarray, fewest: int, most: int) -> list[tuple[int, int, int]]:
+    """(id, neighbour, equal registers) for up to ``most`` neighbours of every class of a block, the nearest first.
+
+    Neighbours are in another group and, unless the block lies ``within`` one chunk, in
+    the other chunk.  A pair that shares a band before ``number`` is left to that band.
+    """
+    found, step = [], max(1, 4096 // len(ids))
+    for start in range(0, len(ids), step):
+        part = slice(start, start + step)
+        # Eight registers are added up side by side in one 64-bit number; no byte can pass 255.
+        equal = (table[part, None] == table[None]).view(np.uint64).sum(2, keepdims=True).view(np.uint8).sum(2, dtype=np.int64)
+        left, right = np.nonzero((equal >= fewest) & (groups[part, None] != groups) & (within | (chunks[part, None] != chunks)))
+        equal, left = equal[left, right], left + start
+        fresh = ~(table[left, : number * ROWS] == table[right, : number * ROWS]).reshape(len(left), number, ROWS).all(2).any(1)
+        left, right, equal = left[fresh], right[fresh], equal[fresh]
+        order = np.lexsort((ids[right], -equal, left))
+        left, right, equal = left[order], right[order], equal[order]
+        near = np.arange(len(left)) - np.searchsorted(left, left) < most
+        found += zip(ids[left[near]].tolist(), ids[right[near]].tolist(), equal[near].tolist())
+    return found
+
+
+def _neighbours(members: DataFrame, classes: DataFrame, groups: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Pairs (``id``, ``other``) that share a band key but no group, with the neighbour's ``place`` by nearness.
+
+    Each class has its ``most`` nearest; a place above ``most`` tells that it has further ones.
+    """
+    fewest = fewest_equal(similarity)
+
+    @F.pandas_udf("array<struct<id:long,other:long,equal:long>>")
+    def listed(number: pd.Series, within: pd.Series, ids: pd.Series, labels: pd.Series, chunks: pd.Series, sketches: pd.Series) -> pd.Series:
+        rows = []
+        for k, inner, i, g, c, r in zip(number, within, ids, labels, chunks, sketches):
+            table = np.frombuffer(b"".join(r), np.uint8).reshape(len(i), -1)
+            rows.append([{"id": a, "other": b, "equal": e} for a, b, e in nearest(k, inner, i, g, c, table, fewest, most + 1)])
+        return pd.Series(rows)
+
+    labelled = members.join(groups.select("id", "component"), "id", "left").select("id", "band", "number", F.coalesce("component", "id").alias("label"))
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    placed = labelled.join(mixed.where("low < high"), "band").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).join(classes.select("id", "registers"), "id")
+    blocks = placed.groupBy("band", "number", F.least("chunk", "facing").alias("i"), F.greatest("chunk", "facing").alias("j")).agg(
+        F.collect_list(F.struct("id", "label", "chunk", "registers")).alias("m"))
+    pairs = blocks.select(F.explode(listed("number", F.col("i") == F.col("j"), "m.id", "m.label", "m.chunk", "m.registers")).alias("p")).select("p.*")
+    return pairs.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("equal"), "other"))).where(F.col("place") <= most + 1)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (``doc_id`` long, ``text``) linked by Jaccard similarity of at least ``percent``.
 
@@ -151,10 +212,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                                                    F.first("registers").alias("registers")), "classes")
 
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * ROWS + 1, ROWS)) for k in range(BANDS)])
-    rows = classes.select("id", F.explode(bands).alias("band"))
-    at_random = F.min(F.col("id").bitwiseXOR(F.col("band"))).bitwiseXOR(F.first("band"))
-    crowded = rows.groupBy("band").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"), at_random.alias("other"))
-    members = stored(rows.join(crowded.where("lowest < highest"), "band").drop("band").distinct(), "members")
+    rows = classes.select("id", F.posexplode(bands).alias("number", "band"))
+    crowded = rows.groupBy("band").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
+    members = stored(rows.join(crowded.drop("highest"), "band"), "members")
 
     @F.pandas_udf("array<long>")
     def hashed(texts: pd.Series) -> pd.Series:
@@ -167,16 +227,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = stored(_linked(first, sets, percent), "links")
     groups = connected_components(links)
 
-    labelled = groups.select("id", "component")
-    apart = (
-        members.select("id", F.explode(F.array_distinct(F.array("highest", "other"))).alias("pivot")).where("id <> pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        .join(labelled.toDF("a", "group_a"), "a", "left").join(labelled.toDF("b", "group_b"), "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b").join(first, ["a", "b"], "left_anti")
-    )
-    more = stored(_linked(_plausible(apart, classes, similarity), sets, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    tried, most, further = first, NEIGHBOURS, True
+    while further:
+        near_by = stored(_neighbours(members, classes, groups, similarity, most), "neighbours")
+        apart = near_by.where(F.col("place") <= most).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        fresh = stored(_plausible(apart.join(tried, ["a", "b"], "left_anti"), classes, similarity), "pairs")
+        more = stored(_linked(fresh, sets, percent), "links")
+        further = not near_by.where(F.col("place") > most).isEmpty()
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
+        tried, most = tried.union(fresh), most * GROWTH
 
     roots = classes.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("root"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
