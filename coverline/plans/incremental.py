@@ -100,7 +100,7 @@ def predict_week(
     workspace: str | None = None,
     merged: Mapping[str, DataFrame] | None = None,
     built: DataFrame | None = None,
-    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+    settings: MD.BoostSettings = MD.BoostSettings(),
 ) -> DataFrame:
     """The weekly job: pick the week, fill its slate, score it with the saved model, write slate, predictions and summary.
 
@@ -127,7 +127,7 @@ def predict_week(
 
 
 def prediction_summary(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+    spark: SparkSession, data_dir: str, workspace: str | None = None, settings: MD.BoostSettings = MD.BoostSettings()
 ) -> DataFrame:
     """Game facts, class probabilities and predicted label of the coming week's games and of the hold-out season's."""
     out = workspace or scratch_path(spark, "summary")
@@ -142,7 +142,7 @@ def weekly_refresh(
     data_dir: str,
     as_of: str = "2025-12-24",
     workspace: str | None = None,
-    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+    settings: MD.BoostSettings = MD.BoostSettings(),
 ) -> DataFrame:
     """The weekly rerun: merge new deliveries, land new plays, rebuild changed seasons' features, predict the week.
 

@@ -101,7 +101,7 @@ def fit_boosted_on_games(spark: SparkSession, data_dir: str, settings: MD.BoostS
     return Fitted(model, roles, FE.layout(model.pipeline, roles), test)
 
 
-def train_boosted(spark: SparkSession, data_dir: str, settings: MD.BoostSettings = MD.BoostSettings.fast()) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, settings: MD.BoostSettings = MD.BoostSettings()) -> DataFrame:
     """Three-class boosted trees; class probabilities and predicted label for held-out labelled games."""
     fitted = fit_boosted_on_games(spark, data_dir, settings)
     return MD.score(fitted.model, fitted.test).select("game_id", *MD.PROB_COLUMNS, "pred_label")
@@ -217,9 +217,9 @@ UNION ALL SELECT source, 'weighted avg', sum(precision * support) / sum(support)
                  sum(f1 * support) / sum(support), sum(support) FROM per2 GROUP BY source"""
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: MD.BoostSettings = MD.BoostSettings()) -> DataFrame:
     """Importance of each encoded feature in the fitted boosted model, largest first (ties by position)."""
-    fitted = fit_boosted_on_games(spark, data_dir, MD.BoostSettings.fast())
+    fitted = fit_boosted_on_games(spark, data_dir, settings)
     return importance_frame(spark, fitted.model, fitted.order)
 
 
@@ -249,7 +249,7 @@ def train_cover_model(
     test_seasons: Sequence[int] | None = None,
     max_rows: int | None = None,
     seed: int = 42,
-    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+    settings: MD.BoostSettings = MD.BoostSettings(),
     target: str | None = None,
 ) -> DataFrame:
     """The training job: label, split by season, encode the feature table, fit boosted trees, score the hold-out,
@@ -262,7 +262,7 @@ def fit_cover_model(
     spark: SparkSession,
     data_dir: str,
     out: str,
-    settings: MD.BoostSettings = MD.BoostSettings.fast(),
+    settings: MD.BoostSettings = MD.BoostSettings(),
     train_seasons: Sequence[int] | None = None,
     test_seasons: Sequence[int] | None = None,
     max_rows: int | None = None,
@@ -304,7 +304,7 @@ def fit_cover_model(
 
 
 def model_bundle(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings()
 ) -> DataFrame:
     """Train, save the bundle, reload it, check it scores every game identically, and return its feature table."""
     out = target or scratch_path(spark, "cover-model")
@@ -320,7 +320,7 @@ def model_bundle(
 
 
 def score_games(
-    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings.fast()
+    spark: SparkSession, data_dir: str, target: str | None = None, settings: MD.BoostSettings = MD.BoostSettings()
 ) -> DataFrame:
     """Apply the trained cover model to every game, played or not: class probabilities and predicted label."""
     out = target or scratch_path(spark, "cover-model")

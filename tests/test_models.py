@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import random
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from coverline.ml import bundle as B
 from coverline.ml import features as FE
 from coverline.ml import models as MD
+from coverline.plans import incremental, models
 
 LABELS = ("away_cover", "push", "home_cover")
 
@@ -86,3 +88,9 @@ def test_class_absent_from_training_scores_zero(spark):
     g = FE.encode_labels(_games(spark)).where(F.col("ats_result") != "push")
     model = MD.fit_boosted(g, FE.feature_pipeline(FE.FeatureRoles(("signal",), ())), MD.BoostSettings(rounds=3, max_depth=2))
     assert all(r["p_push"] == 0.0 for r in MD.score(model, g).collect())
+
+
+def test_model_jobs_fit_the_full_model_unless_told_otherwise():
+    jobs = [models.train_boosted, models.feature_importance, models.train_cover_model, models.model_bundle, models.score_games,
+            incremental.predict_week, incremental.prediction_summary, incremental.weekly_refresh]
+    assert {inspect.signature(job).parameters["settings"].default.rounds for job in jobs} == {600}
