@@ -23,6 +23,8 @@ SEED_WORDS = 3
 #: Benchmark text handled in one go; a larger benchmark is worked through in blocks of about this size.
 BLOCK_BYTES = 8 * 2**20
 MATCH, MISS, GAP = 2, -1, 1
+#: Least alignment score of an item: five words in order with another one among them.  An item too short for that counts only whole.
+LEAST_SCORE = 5 * MATCH + MISS
 _TO_SPACE = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" or c < 32 else c for c in range(256))
 
 
@@ -111,7 +113,8 @@ def find_items(words: list[bytes], items: list[Item], seeds: dict, least: float)
             if score / (MATCH * len(item)) > best[0]:
                 back = align(coded[::-1], passage[:stop][::-1])[1]
                 best = (score / (MATCH * len(item)), start + stop - back, start + stop)
-        if best[0] >= least:
+        whole = MATCH * len(item)
+        if best[0] >= max(least, min(LEAST_SCORE, whole) / whole):
             found.append((number, *best))
     return found
 
@@ -139,7 +142,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Column:
     """Expression over ``docs.text``: the benchmark items found in each whole text.
 
     An array of (item_id, score, start_word, end_word), empty where nothing leaked.
-    ``score`` is the alignment's share of a perfect copy's; at least ``least`` counts.
+    ``score`` is the alignment's share of a perfect copy's; at least ``least`` counts,
+    and items of few words need a larger share, so that a common phrase is no leak.
     NULL and empty texts hold nothing.  Several rows of one ``item_id`` count as variants.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
