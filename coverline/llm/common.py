@@ -69,3 +69,22 @@ def matches_in(text: Column, pattern: str, around: int = 24) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"), found.alias("found"), gaps.alias("gaps"))
     steps = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
     return F.aggregate(steps, start, add, lambda state: state["spans"])
+
+
+#: Groups with at least one row in this many are crowded; there can be no more crowded groups than this.
+CROWDED = 1000
+
+
+def attach_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Left-join what ``groups`` knows of each ``key`` to all rows of that key; NULL is a key like any other.
+
+    ``groups`` has one row per key with its number of rows in ``size``, out of ``total``.
+    Keys that hold a thousandth of all rows or more, a thousand at most, are
+    broadcast, so that no task gets a crowded group; all others are shuffled.
+    """
+    own = free_name(rows, f"{key}_of_group")
+    known = groups.withColumnRenamed(key, own)
+    is_crowded = F.col(size) * CROWDED >= total
+    crowded, others = F.broadcast(known.where(is_crowded)), known.where(~is_crowded)
+    same = F.col(key).eqNullSafe(F.col(own))
+    return rows.join(crowded, same).unionByName(rows.join(crowded, same, "left_anti").join(others, same, "left")).drop(own)

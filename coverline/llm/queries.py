@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm import decontamination, fingerprints, near_duplicates, personal_data, pieces, quality_model, repeated_text, secret_scan, shards, toxicity
-from coverline.llm.common import crc_of_id, read_table
+from coverline.llm import (decontamination, filter_audit, fingerprints, near_duplicates, personal_data, pieces, quality_model, repeated_text, secret_scan,
+                           shards, toxicity, vector_codes, warc)
+from coverline.llm.common import attach_to_groups, crc_of_id, read_table, stored
+from coverline.session import scratch_path
 
 #: A score from here on predicts label 1.
 LABEL_AT = 0.3
@@ -91,3 +93,26 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("strict_spans", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("strict_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source of the documents, in all 120 orders, step by step."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of the embeddings, with the error of each code and of all vectors with its label."""
+    vectors = vector_codes.whole_vectors(read_table(spark, data_dir, "embeddings"), "embedding", 8, ["label"])
+    codes, books = vector_codes.compress_vectors(vectors)
+    codes = stored(codes, "codes")
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("members"))
+    code = F.lower(F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0"))))
+    return attach_to_groups(codes, per_label, "label", "members", codes.count()).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size and digest, and the page that equal ones refer to."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
