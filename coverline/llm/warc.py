@@ -1,6 +1,8 @@
 """Write web pages as sharded WARC archives and read them back, as the data source ``warc``.
 
-The writer gets its rows sorted by shard and page id.  It regenerates every header,
+The writer gets its rows sorted by shard and page id, each page behind the note of
+an earlier page with the same payload, if there is one.  So the payloads travel once, to
+their shard, and not to a join as well.  The writer regenerates every header,
 length and digest from the payload, compresses each record on its own and starts
 a new file once the compressed size is reached.  Files are written under temporary names;
 when all tasks are done they get their final names and are listed in a manifest, which is
@@ -32,11 +34,10 @@ from coverline.llm.common import attach_to_groups, stored
 MANIFEST = "manifest.json"
 VERSION = "WARC/1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Columns of the archives, as written and read.
-INPUT_SCHEMA = "shard int, page_id long, url string, payload binary, refers_to long"
+#: Columns of the archives as they are read.
 OUTPUT_SCHEMA = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 #: Payload bytes of a shard, the work of one task, and compressed bytes of a file.
-SHARD_BYTES, FILE_BYTES = 256 * 2**20, 64 * 2**20
+SHARD_BYTES, FILE_BYTES = 128 * 2**20, 64 * 2**20
 #: Ids that the limits between shards are taken from, at most about this many.
 SAMPLED_IDS = 100_000
 
@@ -140,10 +141,16 @@ class _WarcWriter(DataSourceArrowWriter):
         self.folder, self.file_bytes, self.date = folder, file_bytes, date
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        files = _Files(self.folder, self.file_bytes, self.date)
+        files, noted, notes = _Files(self.folder, self.file_bytes, self.date), None, {}
         for batch in iterator:
-            for shard, page_id, url, payload, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
-                files.add(shard, page_record(page_id, url, payload or b"", refers_to, self.date))
+            for shard, page_id, url, payload, same_as, first in zip(*(column.to_pylist() for column in batch.columns)):
+                if page_id != noted:
+                    noted, notes = page_id, {}
+                if payload is None:
+                    notes[same_as] = first
+                else:
+                    refers_to = notes.get(hashlib.sha1(payload).hexdigest()) if notes else None
+                    files.add(shard, page_record(page_id, url, payload, refers_to, self.date))
         files.close()
         return _Written(files.done)
 
@@ -222,21 +229,19 @@ class WarcSource(DataSource):
         return _WarcWriter(self.options["path"], int(self.options["file_bytes"]), self.options["date"])
 
 
-def with_first_copies(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id``, ``url``, ``payload`` and, where a smaller page_id has the same payload, that id as ``refers_to``.
+def copies_of_earlier_pages(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """``page_id``, payload digest ``same_as`` and the smallest page_id with that payload (``first``), where that is another page.
 
-    Payloads under ``min_bytes`` refer to nothing, nor do pages without an id or equal rows of one id.
+    Payloads under ``min_bytes`` count as copies of nothing, as do pages without an id.
     """
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_key"))
-    facts = stored(rows.select("page_id", "payload_key", F.octet_length("payload").alias("size")), "payload-facts")
-    copies = facts.where(F.col("size") >= min_bytes).groupBy("payload_key").agg(F.min("page_id").alias("first"), F.count("*").alias("members")).where("members > 1")
-    known = attach_to_groups(rows, copies, "payload_key", "members", facts.count())
-    return known.select("page_id", "url", "payload", F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to"))
+    text = F.coalesce(F.col("html"), F.lit(""))
+    facts = stored(pages.select("page_id", F.sha1(text.cast("binary")).alias("same_as"), F.octet_length(text).alias("size")).where("page_id IS NOT NULL"), "payload-facts")
+    groups = facts.where(F.col("size") >= min_bytes).groupBy("same_as").agg(F.min("page_id").alias("first"), F.count("*").alias("members")).where("members > 1")
+    return attach_to_groups(facts, groups, "same_as", "members", facts.count()).where("page_id > first").select("page_id", "same_as", "first").distinct()
 
 
-def in_shards(records: DataFrame, ids: DataFrame, n_shards: int) -> DataFrame:
-    """Records with their ``shard``, a range of page ids, in order of page id within it.
+def in_shards(rows: DataFrame, ids: DataFrame, n_shards: int) -> DataFrame:
+    """Rows behind their ``shard``, a range of page ids, sorted by page id with notes on copies first.
 
     The limits are quantiles of ids picked by a hash, so they depend on the ids alone.
     """
@@ -249,8 +254,8 @@ def in_shards(records: DataFrame, ids: DataFrame, n_shards: int) -> DataFrame:
     def shard(page_ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(limits, page_ids.fillna(-(2**63)).to_numpy(float), "left"))
 
-    placed = records.select(shard("page_id").alias("shard"), "page_id", "url", "payload", "refers_to")
-    return placed.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "payload")
+    placed = rows.select(shard("page_id").alias("shard"), "*")
+    return placed.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("shard", "page_id", F.col("payload").isNotNull(), "url", "payload")
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -265,8 +270,9 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, shard_byte
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    records = in_shards(with_first_copies(pages, min_bytes), pages.select("page_id"), total // shard_bytes + 1)
-    records.write.format("warc").option("file_bytes", file_bytes).option("date", date).mode("append").save(folder)
+    whole = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
+    rows = whole.unionByName(copies_of_earlier_pages(pages, min_bytes), allowMissingColumns=True)
+    in_shards(rows, pages.select("page_id"), total // shard_bytes + 1).write.format("warc").option("file_bytes", file_bytes).option("date", date).mode("append").save(folder)
 
 
 def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
