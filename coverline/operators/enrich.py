@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions import norm_team
+from coverline.functions import clean_double, norm_team
 from coverline.operators.games import orient_matchup
 
 # Sources of outside predictions, in output order.
@@ -219,6 +219,16 @@ def join_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
+def latest_line_values(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per game with lines: each value from the latest line that has it (ties: the greatest line id); NaN counts as missing."""
+    values = ("closing_spread", "home_ml", "away_ml", "total_close")
+    recorded = lines.select("line_id", "recorded_at")
+    matched = join_lines(games, lines).where(F.col("line_id").isNotNull()).withColumnRenamed("line_spread", "closing_spread").join(recorded, "line_id")
+    newest = F.struct("recorded_at", "line_id")
+    latest = [F.max_by(clean_double(c), F.when(clean_double(c).isNotNull(), newest)).alias(c) for c in values]
+    return matched.groupBy("game_id").agg(*latest)
+
+
 def keep_first(df: DataFrame, key: str, order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """The first row per key under an explicit order (a ``min_by`` aggregate, no global sort).
 

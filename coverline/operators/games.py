@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.functions import game_date_from_text, norm_team
+from coverline.functions import clean_double, game_date_from_text, norm_team
 
 # Cover labels in their fixed class order.
 COVER_LABELS = ("away_cover", "push", "home_cover")
@@ -98,6 +98,25 @@ def label_cover(games: DataFrame, line: str = "spread_line", default_line: float
     return games.withColumn("ats_result", label)
 
 
+def base_games(games: DataFrame, line_values: DataFrame, stadiums: DataFrame) -> DataFrame:
+    """One row per game: its line, with gaps filled from ``line_values`` (one row per game), cover label and stadium traits.
+
+    Where a stadium's rows differ, each trait takes its smallest value.
+    """
+    traits = stadiums.where(F.col("stadium_id").isNotNull()).groupBy("stadium_id").agg(
+        F.min(clean_double("altitude")).alias("altitude"), F.min("turf_type").alias("turf_type"), F.min(clean_double("home_field_advantage")).alias("home_field_advantage"))
+    filled = games.join(line_values, "game_id", "left").withColumns({
+        "home_spread_close": F.coalesce(-clean_double("spread_line"), F.col("closing_spread")),
+        "over_under_line": F.coalesce(clean_double("total_line"), F.col("total_close")),
+        "home_moneyline": F.coalesce(clean_double("home_moneyline"), F.col("home_ml")),
+        "away_moneyline": F.coalesce(clean_double("away_moneyline"), F.col("away_ml")),
+    })
+    labelled = label_cover(filled.withColumn("line", -F.col("home_spread_close")), line="line")
+    return labelled.join(traits, "stadium_id", "left").select(
+        "game_id", "season", "week", "home_team", "away_team", "home_spread_close", "over_under_line", "home_moneyline", "away_moneyline", "ats_result",
+        "altitude", "turf_type", "home_field_advantage")
+
+
 def spread_flags(games: DataFrame) -> DataFrame:
     """``home_favorite``, ``away_favorite`` and ``spread_tie`` from the canonical spread.
 

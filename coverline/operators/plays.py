@@ -94,8 +94,8 @@ STAT_COLUMNS = (
 )
 
 
-def prepare_plays(plays: DataFrame) -> DataFrame:
-    """Clean plays for passer statistics.
+def prepare_plays(plays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean plays for passer statistics, with the columns in ``keep`` as well.
 
     Drops non-plays (NULL ``posteam``), keeps re-sent copies once, fills
     ``passer_id``/``passer`` from ``qb_id``/``qb`` when present, and adds
@@ -104,7 +104,7 @@ def prepare_plays(plays: DataFrame) -> DataFrame:
     else 0), ``success`` and ``is_dropback``.
     """
     cols = set(plays.columns)
-    base = dedupe_plays(plays.where(F.col("posteam").isNotNull()), [c for c in STAT_COLUMNS if c in cols])
+    base = dedupe_plays(plays.where(F.col("posteam").isNotNull()), [c for c in (*STAT_COLUMNS, *keep) if c in cols])
     epa_sources = [clean_double(c) for c in ("qb_epa", "epa") if c in cols]
     epa_used = F.coalesce(*epa_sources, F.lit(0.0))
     attempt = F.col("pass_attempt") == 1 if "pass_attempt" in cols else F.lit(False)
