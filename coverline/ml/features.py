@@ -26,11 +26,12 @@ EXCLUDED_NAMES = (
 )
 EXCLUDED_PREFIXES = ("game_id", "gameday", "gametime", "provider_used", "fav_team_close")
 # Columns known only after the game: the final margin and total, overtime, same-game passer
-# statistics, and the season's head-to-head totals, which include the game itself.
+# statistics, and the season's head-to-head and referee totals, which include the game itself.
 POSTGAME_COLUMNS = (
     "result", "total", "overtime", "home_qb_epa_per_play", "away_qb_epa_per_play", "home_dropbacks", "away_dropbacks",
     "home_low_sample", "away_low_sample",
     "games_played", "wins", "losses", "ats_wins", "ats_losses", "avg_margin", "avg_ats_margin",
+    "ref_games", "ref_penalties", "ref_penalty_yards", "ref_home_bias", "ref_ats_impact",
 )
 # Text columns used as one-hot categories when present, in layout order.
 CATEGORICAL_COLUMNS = ("home_team", "away_team", "weekday", "stadium_roof_effective", "stadium_surface")

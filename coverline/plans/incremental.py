@@ -13,7 +13,7 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import feed
-from coverline.plans.features_job import FORM_WINDOWS, build_features
+from coverline.plans.features_job import build_features
 from coverline.plans.models import feature_table, fit_cover_model
 from coverline.session import list_children, mark, materialize, path_exists, scratch_path
 from coverline.sources.io import write_partitioned
@@ -63,8 +63,7 @@ SUMMARY_COLUMNS = (
 def slate_features(table: DataFrame, g: DataFrame, plays: DataFrame, slate: DataFrame) -> DataFrame:
     """Model inputs for a slate: its rows of the feature table, with gaps filled from the schedule and earlier games.
 
-    The slate has every column the model was trained on.  Form, which the
-    table knows only for games with plays, is that of the games dated before.
+    The slate has every column the model was trained on.
     """
     filled = SL.fill_from_schedule(slate, g).select(
         "game_id", "over_under_line", F.col("stadium_roof_effective").alias("_roof"), F.col("stadium_surface").alias("_surface")
@@ -85,8 +84,6 @@ def slate_features(table: DataFrame, g: DataFrame, plays: DataFrame, slate: Data
     )
     rows = G.spread_flags(rows)
     primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
-    form = SL.pregame_form(g, primary, rows, FORM_WINDOWS)
-    rows = rows.drop(*[c for c in form.columns if c != "game_id"]).join(form, "game_id", "left")
     return SL.resolve_starters(rows, primary, P.modal_starter(primary))
 
 
@@ -116,11 +113,11 @@ def predict_week(
     if bundle is None:
         bundle = f"{out}/model/bundle"
         if not path_exists(spark, f"{bundle}/meta"):
-            fit_cover_model(spark, data_dir, f"{out}/model", settings, built=built)
+            fit_cover_model(spark, data_dir, f"{out}/model", settings, built=built, merged=given)
     model, _, _, _ = B.load_bundle(spark, bundle)
     g = G.conform_games(schedules)
     slate = G.week_slate(g, season, week, as_of)
-    slate_features(feature_table(spark, data_dir, built), g, plays, slate).write.mode("overwrite").parquet(f"{out}/filled_slate")
+    slate_features(feature_table(spark, data_dir, built, given), g, plays, slate).write.mode("overwrite").parquet(f"{out}/filled_slate")
     MD.score(model, spark.read.parquet(f"{out}/filled_slate")).write.mode("overwrite").parquet(f"{out}/predictions")
     spark.read.parquet(f"{out}/predictions").select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -14,9 +14,13 @@ from coverline.ml import features as FE
 from coverline.ml import metrics as MT
 from coverline.ml import models as MD
 from coverline.operators import games as G
+from coverline.operators import plays as P
+from coverline.operators import slate as SL
 from coverline.operators import splits as SP
+from coverline.operators.enrich import keep_first
 from coverline.plans.common import GAMES_CTE, feed, games
-from coverline.session import scratch_path
+from coverline.plans.features_job import FORM_WINDOWS, build_features
+from coverline.session import materialize, scratch_path
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,16 +234,23 @@ def importance_frame(spark: SparkSession, model: MD.CoverModel, order: Sequence[
     return df.orderBy(F.col("gain").desc(), "position").select("feature", "gain")
 
 
-def feature_table(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
-    """The feature job's table, or one it has ``built`` before, with one row per game, played or not."""
-    from coverline.plans.features_job import build_features
+def feature_table(spark: SparkSession, data_dir: str, built: DataFrame | None = None, merged: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The feature job's table, or one it has ``built`` before, as models see it: one row per game, played or not.
 
-    from coverline.operators.enrich import keep_first
-
-    table = build_features(spark, data_dir)[0] if built is None else built
+    The job's form is that of the passer who played most of the game itself.  Models get
+    the form known before the game instead, of the passer of the team's last one, so that no input
+    depends on the game's own plays and played games look like those to come.  ``merged``
+    holds game feed and plays that take the place of those in ``data_dir``.
+    """
+    given = merged or {}
+    table = build_features(spark, data_dir, merged=given)[0] if built is None else built
     # Repeated rating keys can repeat a game; models see one row per game (a fixed pick of the repeats).
     order = ["home_dvoa", "home_epa_per_play", "away_dvoa", "away_epa_per_play"]
-    return keep_first(table, "game_id", order).select(*table.columns)
+    rows = materialize(keep_first(table, "game_id", order).select(*table.columns))
+    schedules, plays = (given[name] if name in given else feed(spark, data_dir, name) for name in ("schedules", "plays"))
+    primary = materialize(P.primary_passer(P.passer_game_stats(P.prepare_plays(plays))))
+    form = SL.pregame_form(G.conform_games(schedules, ["game_date"]), primary, rows, FORM_WINDOWS)
+    return rows.drop(*[c for c in form.columns if c != "game_id"]).join(form, "game_id", "left").select(*table.columns)
 
 
 def train_cover_model(
@@ -268,13 +279,15 @@ def fit_cover_model(
     max_rows: int | None = None,
     seed: int = 42,
     built: DataFrame | None = None,
+    merged: Mapping[str, DataFrame] | None = None,
 ) -> Fitted:
     """The work of :func:`train_cover_model`, returning the fitted model as well; everything written is under ``out``.
 
-    ``built`` is a stored table of the feature job, used instead of building it anew.
+    ``built`` is a stored table of the feature job, used instead of building it anew, and
+    ``merged`` holds game feed and plays that take the place of those in ``data_dir``.
     """
     # The feature table is read many times (split checks, vocabularies, fits, scoring), so it is written once.
-    feature_table(spark, data_dir, built).write.mode("overwrite").parquet(f"{out}/feature_table")
+    feature_table(spark, data_dir, built, merged).write.mode("overwrite").parquet(f"{out}/feature_table")
     table = FE.encode_labels(spark.read.parquet(f"{out}/feature_table"))
     split = SP.split_by_seasons(table, train_seasons, test_seasons)
     train = split.where(F.col("split") == "train")
