@@ -8,10 +8,10 @@ often as they share elements, so runs of registers ("bands") serve as join keys.
 
 Documents with equal sets are folded into one class first.  Each comparison
 passes two gates: the likelihood of the joint registers, then the exact
-similarity of the full shingle sets.  Within a band key every class is first
-compared with the lowest id.  Classes that this leaves in different groups are
-then compared with their nearest neighbours by registers, and with more of them
-each round, until no pair of a band key is both apart and uncompared.
+similarity of the full shingle sets.  Every class is first compared with the
+lowest id that it shares a band key with.  Where this leaves the classes of a
+key in different groups, all pairs of the key are compared in blocks, and each block
+returns only links that join groups: at most one row per class, not per pair.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm.common import stored
@@ -32,10 +32,8 @@ BASE = 1.125
 SLACK = 18.0
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _STEP = 512
-#: Members of a crowded band key are compared in blocks of about twice this many.
-CHUNK = 400
-#: Neighbours tried per class in the first round, and how much that grows with each further one.
-NEIGHBOURS, GROWTH = 4, 8
+#: Classes of a crowded band key are compared in blocks of up to about twice this many, with twice this many shingles.
+CHUNK, CHUNK_SHINGLES = 1500, 2_000_000
 
 
 class _WordHashes(dict):
@@ -150,51 +148,102 @@ def fewest_equal(similarity: float) -> int:
     return int(np.argmax(loss <= SLACK)) + 1
 
 
-def nearest(number: int, within: bool, ids: np.ndarray, groups: np.ndarray, chunks: np.ndarray, table: np.ndarray, fewest: int, most: int) -> list[tuple[int, int, int]]:
-    """(id, neighbour, equal registers) for up to ``most`` neighbours of every class of a block, the nearest first.
+def with_distant_partner(number: int, groups: np.ndarray, table: np.ndarray, fewest: int) -> np.ndarray:
+    """Which classes of a block have a partner in another group whose registers leave room for a link.
 
-    Neighbours are in another group and, unless the block lies ``within`` one chunk, in
-    the other chunk.  A pair that shares a band before ``number`` is left to that band.
+    A pair that shares a band before ``number`` is left to that band.
     """
-    found, step = [], max(1, 4096 // len(ids))
-    for start in range(0, len(ids), step):
+    found, step = np.zeros(len(groups), bool), max(1, 4096 // len(groups))
+    for start in range(0, len(groups), step):
         part = slice(start, start + step)
         # Eight registers are added up side by side in one 64-bit number; no byte can pass 255.
         equal = (table[part, None] == table[None]).view(np.uint64).sum(2, keepdims=True).view(np.uint8).sum(2, dtype=np.int64)
-        left, right = np.nonzero((equal >= fewest) & (groups[part, None] != groups) & (within | (chunks[part, None] != chunks)))
-        equal, left = equal[left, right], left + start
+        left, right = np.nonzero((equal >= fewest) & (groups[part, None] != groups))
+        left = left + start
         fresh = ~(table[left, : number * ROWS] == table[right, : number * ROWS]).reshape(len(left), number, ROWS).all(2).any(1)
-        left, right, equal = left[fresh], right[fresh], equal[fresh]
-        order = np.lexsort((ids[right], -equal, left))
-        left, right, equal = left[order], right[order], equal[order]
-        near = np.arange(len(left)) - np.searchsorted(left, left) < most
-        found += zip(ids[left[near]].tolist(), ids[right[near]].tolist(), equal[near].tolist())
+        found[left[fresh]] = True
     return found
 
 
-def _neighbours(members: DataFrame, classes: DataFrame, groups: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs (``id``, ``other``) that share a band key but no group, with the neighbour's ``place`` by nearness.
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each pair of sets has in common.
 
-    Each class has its ``most`` nearest; a place above ``most`` tells that it has further ones.
+    Elements that many sets hold are counted for all pairs at once by a matrix product,
+    the others pair by pair, and those of a single set not at all.
     """
-    fewest = fewest_equal(similarity)
+    m = len(sets)
+    _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(m), [len(x) for x in sets])
+    order = np.argsort(element, kind="stable")
+    owner, starts = owner[order], np.cumsum(holders) - holders
+    common = np.zeros((m, m), np.int32)
+    frequent = max(2, m // 16)
+    for size in np.unique(holders[(holders > 1) & (holders < frequent)]):
+        first = starts[holders == size]
+        for k in range(0, len(first), 1 + 2**20 // size**2):
+            held = owner[first[k : k + 1 + 2**20 // size**2, None] + np.arange(size)]
+            np.add.at(common, (held[:, :, None], held[:, None, :]), 1)
+    many = np.flatnonzero(holders >= frequent)
+    for k in range(0, len(many), 2048):
+        part = many[k : k + 2048]
+        has = np.zeros((m, len(part)), np.float32)
+        for column, e in enumerate(part):
+            has[owner[starts[e] : starts[e] + holders[e]], column] = 1
+        common += (has @ has.T).astype(np.int32)
+    return common
+
+
+def joining_links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets of different groups, as few as join all that the block's links connect."""
+    common, sizes = common_counts(sets).astype(np.int64), np.array([len(x) for x in sets])
+    linked = common * 100 >= (sizes[:, None] + sizes - common) * percent
+    links, unseen = [], np.ones(len(ids), bool)
+    for start in range(len(ids)):
+        reached = [start] if unseen[start] else []
+        unseen[start] = False
+        for at in reached:
+            further = np.flatnonzero(linked[at] & unseen)
+            unseen[further] = False
+            reached += further.tolist()
+            links += [(int(ids[at]), int(ids[k])) for k in further if groups[k] != groups[at]]
+    return links
+
+
+def _blocks(rows: DataFrame, weight: str, columns: list[str]) -> DataFrame:
+    """All pairs of a band key's rows (``band``, ``number``, ``id``) meet in a block of bounded size, with ``columns`` as the array ``m``.
+
+    A key's rows are dealt into chunks by a hash, and every two chunks make a block.
+    """
+    chunks = rows.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / CHUNK, F.sum(weight) / CHUNK_SHINGLES)).alias("chunks"))
+    dealt = rows.join(chunks, "band").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda c: (c != F.col("chunk")) | (F.col("chunks") == 1))
+    faced = dealt.withColumn("facing", F.explode(others))
+    return faced.groupBy("band", "number", F.least("chunk", "facing").alias("i"), F.greatest("chunk", "facing").alias("j")).agg(
+        F.collect_list(F.struct(*columns)).alias("m"))
+
 
-    @F.pandas_udf("array<struct<id:long,other:long,equal:long>>")
-    def listed(number: pd.Series, within: pd.Series, ids: pd.Series, labels: pd.Series, chunks: pd.Series, sketches: pd.Series) -> pd.Series:
+def _joining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join different groups within the band keys of ``members``."""
+    fewest = fewest_equal(percent / 100)
+
+    @F.pandas_udf("array<struct<id:long,label:long>>")
+    def apart(number: pd.Series, ids: pd.Series, labels: pd.Series, sketches: pd.Series) -> pd.Series:
         rows = []
-        for k, inner, i, g, c, r in zip(number, within, ids, labels, chunks, sketches):
-            table = np.frombuffer(b"".join(r), np.uint8).reshape(len(i), -1)
-            rows.append([{"id": a, "other": b, "equal": e} for a, b, e in nearest(k, inner, i, g, c, table, fewest, most + 1)])
+        for k, i, g, r in zip(number, ids, labels, sketches):
+            kept = with_distant_partner(k, g, np.frombuffer(b"".join(r), np.uint8).reshape(len(i), -1), fewest)
+            rows.append([{"id": a, "label": b} for a, b in zip(i[kept].tolist(), g[kept].tolist())])
         return pd.Series(rows)
 
+    @F.pandas_udf("array<struct<a:long,b:long>>")
+    def joined(ids: pd.Series, labels: pd.Series, shingles: pd.Series) -> pd.Series:
+        return pd.Series([[{"a": min(x), "b": max(x)} for x in joining_links(i, g, list(s), percent)] for i, g, s in zip(ids, labels, shingles)])
+
     labelled = members.join(groups.select("id", "component"), "id", "left").select("id", "band", "number", F.coalesce("component", "id").alias("label"))
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    placed = labelled.join(mixed.where("low < high"), "band").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
-    placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).join(classes.select("id", "registers"), "id")
-    blocks = placed.groupBy("band", "number", F.least("chunk", "facing").alias("i"), F.greatest("chunk", "facing").alias("j")).agg(
-        F.collect_list(F.struct("id", "label", "chunk", "registers")).alias("m"))
-    pairs = blocks.select(F.explode(listed("number", F.col("i") == F.col("j"), "m.id", "m.label", "m.chunk", "m.registers")).alias("p")).select("p.*")
-    return pairs.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("equal"), "other"))).where(F.col("place") <= most + 1)
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    sketched = labelled.join(mixed, "band").join(classes.select("id", "registers"), "id").withColumn("weight", F.lit(1))
+    waiting = _blocks(sketched, "weight", ["id", "label", "registers"]).select("band", "number", F.inline(apart("number", "m.id", "m.label", "m.registers")))
+    waiting = stored(waiting.distinct(), "waiting").join(sets, "id").withColumn("weight", F.size("shingles"))
+    return _blocks(waiting, "weight", ["id", "label", "shingles"]).select(F.inline(joined("m.id", "m.label", "m.shingles")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -220,24 +269,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, shingle_words).view(np.int64) for t in texts])
 
-    first = stored(_plausible(members.where("id > lowest").select(F.col("lowest").alias("a"), F.col("id").alias("b")).distinct(),
-                              classes, similarity), "pairs")
+    lowest = members.groupBy(F.col("id").alias("b")).agg(F.min("lowest").alias("a")).where("a < b")
     near = members.select("id").distinct().hint("merge")  # grows with the documents, so it is never broadcast
     sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(near, "id", "left_semi").select("id", hashed("text").alias("shingles")), "sets")
-    links = stored(_linked(first, sets, percent), "links")
-    groups = connected_components(links)
-
-    tried, most, further = first, NEIGHBOURS, True
-    while further:
-        near_by = stored(_neighbours(members, classes, groups, similarity, most), "neighbours")
-        apart = near_by.where(F.col("place") <= most).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        fresh = stored(_plausible(apart.join(tried, ["a", "b"], "left_anti"), classes, similarity), "pairs")
-        more = stored(_linked(fresh, sets, percent), "links")
-        further = not near_by.where(F.col("place") > most).isEmpty()
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
-        tried, most = tried.union(fresh), most * GROWTH
+    links = stored(_linked(_plausible(lowest, classes, similarity), sets, percent), "links")
+    more = stored(_joining_links(members, classes, sets, connected_components(links), percent), "links")
+    groups = connected_components(links.union(more))
 
     roots = classes.select("set_key", "id").join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("root"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left")
@@ -246,7 +283,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without their near duplicates: of each group the smallest doc_id stays, once."""
+    """The documents without their near duplicates: of each group the smallest doc_id stays, once, and so does every row without an id."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
     dropped = groups.where("NOT kept").select("doc_id").distinct().hint("merge")  # grows with the documents
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # The join leaves equal ids side by side, so dropping repeated rows moves nothing.
+    once = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return once.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
