@@ -219,14 +219,23 @@ def join_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
+def _recorded_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of each game, with ``newest`` to order them by (ties: the greatest line id)."""
+    matched = join_lines(games, lines).where(F.col("line_id").isNotNull()).withColumnRenamed("line_spread", "closing_spread")
+    return matched.join(lines.select("line_id", "recorded_at"), "line_id").withColumn("newest", F.struct("recorded_at", "line_id"))
+
+
 def latest_line_values(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per game with lines: each value from the latest line that has it (ties: the greatest line id); NaN counts as missing."""
+    """Per game with lines: each value from the latest line that has it; NaN counts as missing."""
     values = ("closing_spread", "home_ml", "away_ml", "total_close")
-    recorded = lines.select("line_id", "recorded_at")
-    matched = join_lines(games, lines).where(F.col("line_id").isNotNull()).withColumnRenamed("line_spread", "closing_spread").join(recorded, "line_id")
-    newest = F.struct("recorded_at", "line_id")
-    latest = [F.max_by(clean_double(c), F.when(clean_double(c).isNotNull(), newest)).alias(c) for c in values]
-    return matched.groupBy("game_id").agg(*latest)
+    latest = [F.max_by(clean_double(c), F.when(clean_double(c).isNotNull(), F.col("newest"))).alias(c) for c in values]
+    return _recorded_lines(games, lines).groupBy("game_id").agg(*latest)
+
+
+def latest_book_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per game and bookmaker: the closing spread of the latest line that has one."""
+    spread = _recorded_lines(games, lines).withColumn("closing_spread", clean_double("closing_spread")).where("closing_spread IS NOT NULL")
+    return spread.groupBy("game_id", "book").agg(F.max_by("closing_spread", "newest").alias("closing_spread"))
 
 
 def keep_first(df: DataFrame, key: str, order: Sequence[str], count_as: str | None = None) -> DataFrame:

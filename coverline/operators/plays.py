@@ -242,6 +242,28 @@ def passer_form(primary: DataFrame, windows: Sequence[int] = (3, 5), stats: Sequ
     )
 
 
+def career_profiles(prepared: DataFrame, group: Sequence[str] = ("passer_id",)) -> DataFrame:
+    """Per passer, season and week with a dropback: career figures over all dropbacks up to and including that week.
+
+    Dropbacks are summed per week first, so the running sums see one row per passer and
+    week, also for an id that most plays carry.  An empty ``group`` gives the figures of all passers together.
+    """
+    dropbacks = prepared.where(F.col("is_dropback")).where(" AND ".join(f"{c} IS NOT NULL" for c in group) or "true")
+    flags = {"attempts": "pass_attempt", "completions": "complete_pass", "interceptions": "interception", "sacks": "sack"}
+    sums = {"dropbacks": F.lit(1), "_epa": F.col("epa_used"), "_success": F.col("success"), "pass_yards": F.col("yards_used"),
+            **{name: F.coalesce(F.col(c), F.lit(0)) for name, c in flags.items()}}
+    weekly = dropbacks.groupBy(*group, "season", "week").agg(F.min("passer").alias("passer"), *[F.sum(value).alias(name) for name, value in sums.items()])
+    # A game counts in the week of the passer's first dropback in it.
+    first = dropbacks.groupBy(*group, "game_id").agg(F.min(F.struct("season", "week")).alias("at"))
+    games = first.groupBy(*group, "at.season", "at.week").agg(F.count("*").alias("games"))
+    so_far = Window.partitionBy(*group).orderBy("season", "week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = weekly.join(games, [*group, "season", "week"], "left")
+    total = counted.withColumns({"passer": F.min("passer").over(so_far), **{c: F.sum(F.coalesce(c, F.lit(0))).over(so_far) for c in ("games", *sums)}})
+    means = {"epa_per_play": F.col("_epa") / F.col("dropbacks"), "success_rate": F.col("_success") / F.col("dropbacks")}
+    return with_rates(total.withColumns(means)).select(
+        *group, "season", "week", "passer", "games", "dropbacks", "epa_per_play", "success_rate", "comp_pct", "int_rate", "ypa", "sack_rate")
+
+
 def modal_starter(primary: DataFrame) -> DataFrame:
     """Each team's most frequent primary passer name in the latest season (ties: smallest name)."""
     latest = primary.select(F.max("season")).scalar()

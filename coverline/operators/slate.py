@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.functions import mean_of_field
@@ -189,13 +189,36 @@ def backfill_from_history(
     return out.withColumns(fills).drop(*[f"_h_{f}" for f in picks])
 
 
-def attach_profiles(slate: DataFrame, profiles: DataFrame, name_col: str = "qb_name") -> DataFrame:
-    """Every column of a per-passer profile table added to both sides by starter name, gaps filled by means."""
-    value_cols = [c for c in profiles.columns if c != name_col]
-    out = slate
+def latest_before_week(rows: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """For each distinct ``key``, season and week of ``asked``: the key's latest row of an earlier week, as the struct ``found``.
+
+    ``rows`` has one row per key, season and week (of several, any counts), so a key's window is as long as the calendar.
+    """
+    place = [key, "season", "week"]
+    values = F.struct(*[F.col(c) for c in rows.columns if c not in place])
+    known = rows.select(*place, values.alias("value"))
+    questions = asked.select(*place).where(F.col(key).isNotNull()).distinct().withColumn("value", F.lit(None).cast(known.schema["value"].dataType))
+    # Questions come before the rows of their own week.
+    earlier = Window.partitionBy(key).orderBy("season", "week", F.col("value").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    answered = known.unionByName(questions).withColumn("found", F.last("value", ignorenulls=True).over(earlier))
+    return answered.where(F.col("value").isNull()).drop("value")
+
+
+def attach_profiles(slate: DataFrame, profiles: DataFrame, everyone: DataFrame, name: str = "passer") -> DataFrame:
+    """Every column of a per-passer profile table added to both sides by starter name, as it stood before the game's week.
+
+    ``profiles`` and ``everyone`` have a row per season and week that covers all play up to that week, of one passer and of all.
+    A starter without earlier play has counts of 0 and the means of everyone so far, 0 if there are none.
+    """
+    values = [f for f in profiles.schema.fields if f.name not in (name, "passer_id", "season", "week")]
+    anyone = latest_before_week(everyone.withColumn("whose", F.lit("all")), slate.withColumn("whose", F.lit("all")), "whose")
+    out = slate.join(anyone.select("season", "week", F.col("found").alias("_all")), ["season", "week"], "left")
     for side in ("home", "away"):
-        p = profiles.select(F.col(name_col).alias(f"_{side}_name"), *[F.col(c).alias(f"{side}_{c}") for c in value_cols])
-        out = out.join(p, out[f"{side}_starter"] == p[f"_{side}_name"], "left").drop(f"_{side}_name")
-    numeric = [f"{s}_{c}" for s in ("home", "away") for c, t in profiles.dtypes if c != name_col and t in ("double", "int", "bigint", "float")]
-    means = {c: profiles.select(F.avg(c.split("_", 1)[1])).scalar() for c in numeric}
-    return out.withColumns({c: F.coalesce(F.col(c).cast("double"), m, F.lit(0.0)) for c, m in means.items()})
+        starter = f"{side}_starter"
+        found = latest_before_week(profiles.drop("passer_id").withColumnRenamed(name, starter), slate, starter).withColumnRenamed("found", f"_{side}")
+        out = out.join(found, [starter, "season", "week"], "left")
+        for f in values:
+            own = F.col(f"_{side}")[f.name]
+            gap = [F.lit(0)] if f.dataType.typeName() == "long" else [F.col("_all")[f.name], F.lit(0.0)]
+            out = out.withColumn(f"{side}_{f.name}", F.coalesce(own, *gap))
+    return out.drop("_all", "_home", "_away")

@@ -13,6 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows are counted in this many ranges of a 64-bit hash, as a power of two, before a sample is cut.
+PART_BITS = 14
+
+
 def ordinal(df: DataFrame, order: Sequence[str | Column], name: str = "pos", ranges: int | None = None) -> DataFrame:
     """Append a 1-based position in ``order`` (which should be total) without a single-task sort.
 
@@ -104,18 +108,25 @@ def cap_rows(df: DataFrame, max_rows: int, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly ``max_rows`` rows when there are more; all rows otherwise.
 
     Rows are ranked by a seeded hash of their content; exact repeats stay
-    separate rows.  The ranks come from the
-    distributed ordinal, with a row id as the last sort key so that a group
-    of exact repeats (which share every other key) spreads over ranges
-    instead of filling one task.  Repeats are identical, so which of them
+    separate rows.  Rows are first counted per range of the hash.  The ranges
+    that fit as a whole are kept as they are, and only the range that crosses
+    the limit is put in order, with a row id as the last sort key so that a group
+    of exact repeats spreads over tasks.  Repeats are identical, so which of them
     are kept does not change the result.
     """
     if max_rows < 0:
         raise ValueError("max_rows must not be negative")
-    hashed = df.withColumn("_h", seeded_key(seed, df.columns))
-    order = ["_h", *df.columns]
-    tagged = hashed.withColumn("_row", F.monotonically_increasing_id())
-    return ordinal(tagged, [*order, "_row"], name="_pos").where(F.col("_pos") <= max_rows).drop("_h", "_row", "_pos")
+    hashed = df.withColumn("_h", seeded_key(seed, df.columns)).withColumn("_part", F.shiftright("_h", 64 - PART_BITS))
+    # At most 2 ** PART_BITS rows, whatever the size of the table.
+    counts = hashed.groupBy("_part").agg(F.count("*").alias("_n"))
+    running = counts.withColumn("_before", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+    crossing = running.where((F.col("_before") <= max_rows) & (F.col("_before") + F.col("_n") > max_rows)).first()
+    if crossing is None:
+        return df
+    whole = hashed.where(F.col("_part") < crossing["_part"]).select(*df.columns)
+    cut = hashed.where(F.col("_part") == crossing["_part"]).withColumn("_row", F.monotonically_increasing_id())
+    ranked = ordinal(cut, ["_h", *df.columns, "_row"], name="_pos")
+    return whole.unionByName(ranked.where(F.col("_pos") <= max_rows - crossing["_before"]).select(*df.columns))
 
 
 def zip_by_position(left: DataFrame, left_order: str, right: DataFrame, right_order: str) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from coverline.ml import bundle as B
 from coverline.ml import models as MD
+from coverline.operators import betting as bets
 from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
+from coverline.operators.enrich import attach_both_sides, latest_book_lines
+from coverline.operators.records import prior_records
 from coverline.plans.common import feed
 from coverline.plans.features_job import build_features
 from coverline.plans.models import feature_table, fit_cover_model
@@ -123,6 +126,55 @@ def predict_week(
     return spark.read.parquet(f"{out}/summary")
 
 
+def _slate_games(spark: SparkSession, data_dir: str, as_of: str, season: int | None, week: int | None) -> tuple[DataFrame, DataFrame]:
+    """All conformed games, and those of the week that is predicted."""
+    g = materialize(G.conform_games(feed(spark, data_dir, "schedules")))
+    return g, G.week_slate(g, season, week, as_of)
+
+
+def weekly_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2025-12-24",
+    season: int | None = None,
+    week: int | None = None,
+    bundle: str | None = None,
+    workspace: str | None = None,
+    settings: MD.BoostSettings = MD.BoostSettings(),
+) -> DataFrame:
+    """The report for the coming week: game facts, predicted cover, and both sides' record against the spread before that week."""
+    out = workspace or scratch_path(spark, "weekly-report")
+    predicted = predict_week(spark, data_dir, as_of, season, week, bundle, out, settings=settings)
+    g, slate = _slate_games(spark, data_dir, as_of, season, week)
+    counts = ("covers", "pushes", "failures")
+    records = attach_both_sides(slate, prior_records(g), "team", {"season": "season", "week": "week"}, counts)
+    sides = [F.coalesce(f"{side}_{c}", F.lit(0)).alias(f"{side}_{c}") for side in ("home", "away") for c in counts]
+    facts = ["home_team", "away_team", "home_spread_close", "over_under_line", "game_date"]
+    report = records.join(predicted.select("game_id", *MD.PROB_COLUMNS, "pred_label"), "game_id").select("game_id", *facts, *MD.PROB_COLUMNS, "pred_label", *sides)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def weekly_bets(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2025-12-24",
+    season: int | None = None,
+    week: int | None = None,
+    bundle: str | None = None,
+    stake: int = 110,
+    gain: int = 100,
+    workspace: str | None = None,
+    settings: MD.BoostSettings = MD.BoostSettings(),
+) -> DataFrame:
+    """The betting card for the coming week: games worth a bet, the side to take and the bookmaker with the best line for it."""
+    out = workspace or scratch_path(spark, "weekly-bets")
+    predicted = predict_week(spark, data_dir, as_of, season, week, bundle, out, settings=settings)
+    _, slate = _slate_games(spark, data_dir, as_of, season, week)
+    bets.betting_card(predicted, latest_book_lines(slate, feed(spark, data_dir, "betting_lines")), stake, gain).write.mode("overwrite").parquet(f"{out}/card")
+    return spark.read.parquet(f"{out}/card")
+
+
 def prediction_summary(
     spark: SparkSession, data_dir: str, workspace: str | None = None, settings: MD.BoostSettings = MD.BoostSettings()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from coverline.operators import games as G
 from coverline.operators import plays as P
 from coverline.operators import slate as SL
 from coverline.plans.common import GAMES_CTE, PLAYS_CTE, feed, games
-from coverline.session import materialize
+from coverline.session import materialize, scratch_path
 
 SLATE_GAME_COLUMNS = [
     "season", "week", "home_team", "away_team", "game_date", "home_score", "spread_line", "home_spread_close",
@@ -106,27 +106,35 @@ FROM games g LEFT JOIN actual ha ON g.game_id = ha.game_id AND g.home_team = ha.
              LEFT JOIN modal hm ON g.home_team = hm.posteam LEFT JOIN modal am ON g.away_team = am.posteam"""
 
 
-def passer_profiles(primary: DataFrame) -> DataFrame:
-    """A per-passer profile built from primary-passer games: appearances and career means (one row per name)."""
-    return (
-        primary.where(F.col("passer").isNotNull())
-        .groupBy(F.col("passer").alias("qb_name"))
-        .agg(
-            F.count(F.lit(1)).alias("appearances"),
-            F.avg("qb_epa_per_play").alias("career_epa_per_play"),
-            F.avg("success_rate").alias("career_success_rate"),
-            F.avg("comp_pct").alias("career_comp_pct"),
-            F.avg("ypa").alias("career_ypa"),
-        )
-    )
+def build_passer_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each passer's career figures as they stood after every week with a dropback, written as a table."""
+    out = target or scratch_path(spark, "passer-profiles")
+    P.career_profiles(P.prepare_plays(feed(spark, data_dir, "plays"))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+BUILD_PASSER_PROFILES_SQL = f"""WITH {PLAYS_CTE},
+d AS (SELECT * FROM prepared WHERE is_dropback AND passer_id IS NOT NULL),
+w AS (SELECT DISTINCT passer_id, season, week FROM d),
+t AS (SELECT w.passer_id, w.season, w.week, min(d.passer) AS passer, count(DISTINCT d.game_id) AS games, count(*) AS n, avg(d.epa_used) AS epa,
+             avg((d.epa_used > 0)::INT) AS good, sum(coalesce(pass_attempt, 0)) AS att, sum(coalesce(complete_pass, 0)) AS cmp,
+             sum(coalesce(interception, 0)) AS ints, sum(coalesce(sack, 0)) AS sk, sum(yards_used) AS yds
+      FROM w JOIN d ON d.passer_id = w.passer_id AND (d.season, d.week) <= (w.season, w.week) GROUP BY w.passer_id, w.season, w.week)
+SELECT passer_id, season, week, passer, games, n, epa, good, coalesce(cmp::DOUBLE / nullif(att, 0), 0.0), coalesce(ints::DOUBLE / nullif(att, 0), 0.0),
+       coalesce(yds / nullif(att, 0), 0.0), coalesce(sk::DOUBLE / nullif(n, 0), 0.0)
+FROM t"""
 
 
 def attach_passer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side's starter profile (built from plays) on every game, gaps filled with profile means."""
-    g = games(spark, data_dir, ["home_team", "away_team"])
-    primary = _primary(spark, data_dir)
+    """Each side's starter with their career figures from before the game's week; newcomers take the means of all passers so far."""
+    g = games(spark, data_dir, ["season", "week", "home_team", "away_team"])
+    prepared = materialize(P.prepare_plays(feed(spark, data_dir, "plays")))
+    primary = materialize(P.primary_passer(P.passer_game_stats(prepared)))
     starters = SL.resolve_starters(g, primary, P.modal_starter(primary))
-    return SL.attach_profiles(starters, passer_profiles(primary)).drop("home_team", "away_team")
+    profiles = materialize(P.career_profiles(prepared))
+    everyone = P.career_profiles(prepared, group=()).drop("passer")
+    found = SL.attach_profiles(starters, profiles, everyone).drop("season", "week", "home_team", "away_team")
+    return found.select("game_id", "home_starter", "away_starter", *[c for c in found.columns if c not in ("game_id", "home_starter", "away_starter")])
 
 
 # The eleven slate fields filled from the feature table, each with the names it may carry there.

@@ -53,6 +53,21 @@ def test_every_model_input_is_on_the_slate(spark, trained, tmp_path):
     assert all(n > 0 for n in known), known
 
 
+def test_report_and_betting_card_repeat_the_prediction(spark, trained, tmp_path):
+    data, bundle = data_dir("sf0.01"), f"{trained[0]}/bundle"
+    report = {r["game_id"]: r for r in incremental.weekly_report(spark, data, bundle=bundle, workspace=str(tmp_path / "report")).collect()}
+    summary = {r["game_id"]: r for r in spark.read.parquet(str(tmp_path / "report" / "summary")).collect()}
+    season, week = spark.read.parquet(str(tmp_path / "report" / "filled_slate")).select("season", "week").first()
+    record = {r["team"]: r for r in games.team_ats_record(spark, data, before_week=week).where(F.col("season") == season).collect()}
+    assert report.keys() == summary.keys()
+    for i, r in report.items():
+        assert all(r[c] == summary[i][c] for c in (*PROB_COLUMNS, "pred_label"))
+        assert all(r[f"{side}_{c}"] == (record[r[f"{side}_team"]][c] if r[f"{side}_team"] in record else 0) for side in ("home", "away") for c in ("covers", "pushes", "failures"))
+    card = incremental.weekly_bets(spark, data, bundle=bundle, workspace=str(tmp_path / "bets")).collect()
+    worth = {i for i, r in summary.items() if 100 * max(r.p_home_cover, r.p_away_cover) > 110 * min(r.p_home_cover, r.p_away_cover)}
+    assert {r["game_id"] for r in card} == worth and all(r.p_win > r.p_lose for r in card)
+
+
 def test_score_games_scores_every_game(spark):
     data = data_dir("sf0.001")
     scored = models.score_games(spark, data, settings=QUICK).collect()

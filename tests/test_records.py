@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from coverline.operators import audit, betting, correlations, ratings, records
+from coverline.operators import audit, betting, correlations, ratings, records, slate
 
 GAMES = "game_id string, season int, week int, home_team string, away_team string, home_score int, away_score int, spread_line double, location string"
 
@@ -119,3 +120,18 @@ def test_game_id_audit_counts_and_keeps_orphans(spark):
     assert tuple(audit.audit_game_ids(rows, known, "t").first()) == ("t", 7, 2, 3, 2, 2)
     assert tuple(audit.audit_game_ids(rows.limit(0), known, "t").first()) == ("t", 0, 0, 0, 0, 3)
     assert sorted(map(tuple, audit.orphan_rows(rows, known).collect())) == [("A", 3), ("A", 4), ("x", 5)]
+
+
+def test_starters_take_the_profile_from_before_their_week(spark):
+    games = spark.createDataFrame([("a", 2020, 1, "P", "Q"), ("b", 2020, 3, "P", "New"), ("c", 2021, 1, "Q", None)], "game_id string, season int, week int, home_starter string, away_starter string")
+    profiles = spark.createDataFrame([("1", 2020, 1, "P", 1, 0.5), ("1", 2020, 3, "P", 2, 0.9), ("2", 2020, 3, "Q", 1, -1.0)], "passer_id string, season int, week int, passer string, games long, epa double")
+    everyone = profiles.groupBy("season", "week").agg(F.sum("games").alias("games"), F.avg("epa").alias("epa"))
+    got = {r.game_id: (r.home_games, r.home_epa, r.away_games, r.away_epa) for r in slate.attach_profiles(games, profiles, everyone).collect()}
+    assert got["a"] == (0, 0.0, 0, 0.0) and got["b"] == (1, 0.5, 0, 0.5) and got["c"][:3] == (1, -1.0, 0) and abs(got["c"][3] + 0.05) < 1e-9
+
+
+def test_betting_card_takes_the_best_line_of_the_side_that_pays(spark):
+    predicted = spark.createDataFrame([("a", 0.2, 0.1, 0.7), ("b", 0.6, 0.0, 0.4), ("c", 0.5, 0.0, 0.5), ("d", 0.9, 0.0, 0.1)], "game_id string, p_away_cover double, p_push double, p_home_cover double")
+    lines = spark.createDataFrame([("a", "z", 3.0), ("a", "y", 3.0), ("a", "x", 1.0), ("b", "x", -2.5), ("b", "y", 1.0), ("c", "x", 1.0)], "game_id string, book string, closing_spread double")
+    got = {r.game_id: (r.side, round(r.expected_net, 6), r.book, r.handicap) for r in betting.betting_card(predicted, lines).collect()}
+    assert got == {"a": ("home_cover", 48.0, "y", 3.0), "b": ("away_cover", 16.0, "x", 2.5), "d": ("away_cover", 79.0, None, None)}
