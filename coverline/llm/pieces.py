@@ -4,7 +4,8 @@ A text is cut before each run of word-start marks, since no vocabulary entry
 reaches across one.  In each stretch the adjacent symbol pairs wait on an agenda
 ordered by score, then by place; the best pair merges and the pairs with its new
 neighbours join the agenda, until no pair is in the vocabulary.  The agendas of
-all new stretches of a text are worked off side by side in arrays.  Stretches are
+new words are worked off side by side in arrays; a long stretch without spaces has
+a heap of its own over linked symbols, so its time grows little faster than its length.  Stretches are
 remembered, so frequent words cost one lookup, and every new stretch is compared
 with the sentencepiece library.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -27,6 +30,8 @@ _STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 REMEMBERED = 500_000
 #: Stretches merged side by side, and characters of text encoded in one go.
 _TOGETHER, _CHARACTERS = 8_000, 1_000_000
+#: Characters from which a stretch gets a heap of its own.
+_LONG = 200
 
 
 class _Places:
@@ -108,8 +113,54 @@ class PieceEncoder:
         self.known.fresh = []
         self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    @cached_property
+    def by_pair(self) -> dict[int, tuple[int, int]]:
+        """Place and merged id of every pair in the vocabulary."""
+        return dict(zip(self.pairs.numbers.tolist(), zip(self.places.tolist(), self.merged.tolist())))
+
+    def merge_long(self, stretch: str) -> list[int]:
+        """Ids of the symbols left in one stretch, by a heap of adjacent pairs.
+
+        An entry whose symbols have changed since it was pushed is passed over.
+        """
+        symbols = self.characters[np.frombuffer(stretch.encode("utf-32-le", "surrogatepass"), np.uint32)].tolist()
+        n, by_pair = len(symbols), self.by_pair
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def entry(left: int, right: int) -> tuple[int, int, int] | None:
+            pair = symbols[left] * self._WIDE + symbols[right]
+            return (by_pair[pair][0], left, pair) if pair in by_pair else None
+
+        agenda = [found for k in range(n - 1) if (found := entry(k, k + 1))]
+        heapify(agenda)
+        while agenda:
+            _, left, pair = heappop(agenda)
+            right = after[left]
+            if right >= n or symbols[left] < 0 or symbols[left] * self._WIDE + symbols[right] != pair:
+                continue
+            symbols[left], symbols[right] = by_pair[pair][1], -1
+            after[left] = further = after[right]
+            if further < n:
+                before[further] = left
+                if found := entry(left, further):
+                    heappush(agenda, found)
+            if before[left] >= 0 and (found := entry(before[left], left)):
+                heappush(agenda, found)
+        return [i for i in symbols if i >= 0]
+
     def merge(self, stretches: list[str]) -> list[list[int]]:
         """Ids of the symbols left in each stretch when its agenda of adjacent pairs is worked off."""
+        rows = self.merge_words([s if len(s) < _LONG else "" for s in stretches])
+        for k, stretch in enumerate(stretches):
+            if len(stretch) >= _LONG:
+                rows[k] = self.merge_long(stretch)
+        outside = [k for k, row in enumerate(rows) if row and max(row) >= self.size]
+        for k in outside:
+            rows[k] = list(chain.from_iterable([i] if i < self.size else self.spell(chr(i - self.size)) for i in rows[k]))
+        return rows
+
+    def merge_words(self, stretches: list[str]) -> list[list[int]]:
+        """The symbols left in short stretches, all merged side by side: each step merges the best pair of every stretch."""
         owner = np.repeat(np.arange(len(stretches)), list(map(len, stretches)))
         symbols = self.characters[np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), np.uint32)]
         done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -132,10 +183,7 @@ class PieceEncoder:
         order = np.argsort(owners, kind="stable")
         ends = np.searchsorted(owners[order], np.arange(len(stretches) + 1)).tolist()
         numbers = flat[order].tolist()
-        rows = [numbers[a:b] for a, b in zip(ends, ends[1:])]
-        for k in np.unique(owners[flat >= self.size]).tolist():
-            rows[k] = list(chain.from_iterable([i] if i < self.size else self.spell(chr(i - self.size)) for i in rows[k]))
-        return rows
+        return [numbers[a:b] for a, b in zip(ends, ends[1:])]
 
     def spell(self, character: str) -> list[int]:
         """A character outside the vocabulary: the ids of its UTF-8 bytes, or unknown."""
