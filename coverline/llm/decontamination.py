@@ -2,8 +2,9 @@
 
 Each item contributes its rarest word n-grams as seeds, judged by how often
 their words occur in the whole corpus, so a leaked item does not make its own
-seeds common.  A document is aligned with an item only where it holds one of the
-item's seeds; Smith-Waterman alignment over words then scores that stretch, which
+seeds common.  For heavily edited copies there are weaker seeds, two words with any
+word between them, of which two must lie in line.  A document is aligned with an item only where
+it holds its seeds; Smith-Waterman alignment over words then scores that stretch, which
 tolerates replaced, missing and added words.
 """
 
@@ -72,6 +73,21 @@ def rare_seeds(items: list[Item], counts: dict[bytes, int]) -> dict[bytes, list[
     return dict(seeds)
 
 
+def gapped_seeds(items: list[Item], counts: dict[bytes, int]) -> dict[bytes, list[tuple[int, bytes, int, int]]]:
+    """All pairs of an item's words with one word between them, keyed by the rarer word.
+
+    Every entry is (distance to the other word, other word, item number, place of the key word in the item).
+    """
+    seeds = defaultdict(list)
+    for number, item in enumerate(items):
+        for at, (left, right) in enumerate(zip(item.words, item.words[2:])):
+            if counts.get(left, 0) <= counts.get(right, 0):
+                seeds[left].append((2, right, number, at))
+            else:
+                seeds[right].append((-2, left, number, at + 2))
+    return dict(seeds)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment of two word-number sequences: its score and the passage position where it ends."""
     steps = np.arange(len(passage) + 1) * GAP
@@ -86,10 +102,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def find_items(words: list[bytes], items: list[Item], seeds: dict, least: float) -> list[tuple[int, float, int, int]]:
+def find_items(words: list[bytes], items: list[Item], seeds: dict, gapped: dict, least: float) -> list[tuple[int, float, int, int]]:
     """(item number, score, first word, end word) of every item found in a document's words, once per item."""
-    stretches = defaultdict(list)
+    stretches, once = defaultdict(list), {}
     for at, word in enumerate(words):
+        for away, other, number, place in gapped.get(word, ()):
+            if 0 <= at + away < len(words) and words[at + away] == other:
+                # Pairs of one copy start it at the same word, as long as no word was added or left out between them.
+                first, length = at - place, len(items[number].words)
+                if once.setdefault((number, first), place) != place:
+                    stretches[number].append((first - length // 2, first + length + length // 2))
         for gram, key, number, place in seeds.get(word, ()):
             first = at - key
             if first >= 0 and tuple(words[first : first + len(gram)]) == gram:
@@ -125,15 +147,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // BLOCK_BYTES + 1
     for k in range(n):
-        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).orderBy("item_id", "text").collect()
+        part = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).orderBy("item_id", "text").collect()
         yield [Item(r["item_id"], words) for r in part if (words := words_of(r["text"]))]
 
 
-def _aligner(items: list[Item], seeds: dict, least: float, kind: str):
+def _aligner(items: list[Item], seeds: dict, gapped: dict, least: float, kind: str):
     @F.pandas_udf(f"array<struct<item_id:{kind},score:double,start_word:int,end_word:int>>")
     def aligned(texts: pd.Series) -> pd.Series:
-        rows = (find_items(words_of(t), items, seeds, least) for t in texts)
-        return pd.Series([[{"item_id": items[k].item_id, "score": s, "start_word": a, "end_word": b} for k, s, a, b in row] for row in rows])
+        rows = []
+        for text in texts:
+            best: dict = {}
+            for number, score, start, end in find_items(words_of(text), items, seeds, gapped, least):
+                item = items[number].item_id
+                if item not in best or score > best[item]["score"]:
+                    best[item] = {"item_id": item, "score": score, "start_word": start, "end_word": end}
+            rows.append(list(best.values()))
+        return pd.Series(rows)
 
     return aligned
 
@@ -144,13 +173,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Column:
     An array of (item_id, score, start_word, end_word), empty where nothing leaked.
     ``score`` is the alignment's share of a perfect copy's; at least ``least`` counts,
     and items of few words need a larger share, so that a common phrase is no leak.
-    NULL and empty texts hold nothing.  Several rows of one ``item_id`` count as variants.
+    NULL and empty texts hold nothing.  Several rows of one ``item_id`` are variants, of which the best match counts.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     found = []
     for items in _blocks(benchmark):
-        seeds = rare_seeds(items, count_words(docs, {w for item in items for w in item.words})) if items else {}
-        found.append(_aligner(items, seeds, least, kind)("text"))
+        counts = count_words(docs, {w for item in items for w in item.words}) if items else {}
+        found.append(_aligner(items, rare_seeds(items, counts), gapped_seeds(items, counts), least, kind)("text"))
     return found[0] if len(found) == 1 else F.concat(*found)
 
 

@@ -25,6 +25,8 @@ CELLS = 12
 _ODD = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 #: Bytes of text per group of neighbouring documents, and pairs compared in one go.
 GROUP_BYTES, _PAIRS = 16 * 2**20, 1_000
+#: Groups cut from one quantile sketch; more are cut in two steps.
+FIRST_CUTS = 1_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -173,28 +175,49 @@ def likeness(left: Passages, right: Passages) -> np.ndarray:
     return found
 
 
+def _limits(rows: DataFrame, parts: int) -> list[int]:
+    """Values of ``order`` that cut the rows into about ``parts`` groups of equal size.
+
+    Groups beyond ``FIRST_CUTS`` are cut in two steps, since one quantile sketch can't tell apart as many.
+    """
+
+    def cut(of: DataFrame, n: int) -> DataFrame:
+        return of.groupBy("range").agg(F.percentile_approx("order", [k / n for k in range(1, n + 1)], 20 * n).alias("cuts"))
+
+    first = [x for r in cut(rows.select("order", F.lit(0).alias("range")), min(parts, FIRST_CUTS)).collect() for x in r["cuts"]]
+    if parts <= FIRST_CUTS:
+        return first
+    ranged = rows.select("order", _place_in(np.unique(np.array(first, np.int64)))("order").alias("range"))
+    return first + [x for r in cut(ranged, -(-parts // FIRST_CUTS)).collect() for x in r["cuts"]]
+
+
+def _place_in(limits: np.ndarray):
+    @F.pandas_udf("int")
+    def place(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(limits, values.to_numpy(), side="left").astype(np.int32))
+
+    return place
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
-    """Documents in groups of neighbouring ids, each group with a copy of the document that follows its last.
+    """Documents in groups (``part``) of neighbouring ids, each group with a copy (``lent``) of the document that follows its last.
 
-    Bounds and first ids, one number per group each, pass through the driver.
+    Every limit between groups is the highest id of the group below it, so a row tells by itself
+    whether the group above needs it too.  The highest of all follows the lowest.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rows = docs.select("doc_id", "text", order.alias("order"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // GROUP_BYTES) + 1
-    cuts = rows.agg(F.percentile_approx("order", [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else []
-    bounds = np.unique(np.array(cuts or [], np.int64))
+    total, highest = rows.agg(F.sum(F.octet_length("text")), F.max("order")).first()
+    limits = np.unique(np.array([*_limits(rows, int((total or 0) // GROUP_BYTES) + 1), highest or 0], np.int64))
 
-    @F.pandas_udf("int")
-    def group_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), side="left").astype(np.int32))
-
-    grouped = rows.withColumn("part", group_of("order"))
-    tops = {r["part"]: r["top"] for r in grouped.groupBy("part").agg(F.max("order").alias("top")).collect()}
-    down = sorted(tops, reverse=True)
-    lent = [(tops[below], part) for part, below in zip(down, down[1:] + down[:1])]
-    borrowed = rows.join(F.broadcast(docs.sparkSession.createDataFrame(lent, "order long, part int")), "order").select(*rows.columns, "part")
-    return grouped.withColumn("lent", F.lit(False)).unionByName(borrowed.withColumn("lent", F.lit(True)))
+    @F.pandas_udf("boolean")
+    def is_limit(values: pd.Series) -> pd.Series:
+        return pd.Series(np.isin(values.to_numpy(), limits))
+
+    placed = rows.select("*", _place_in(limits)("order").alias("own"), is_limit("order").alias("last"))
+    group = lambda part, lent: F.struct(part.alias("part"), F.lit(lent).alias("lent"))
+    own, above = group(F.col("own"), False), group((F.col("own") + 1) % len(limits), True)
+    return placed.select("doc_id", "text", "order", F.inline(F.when(F.col("last"), F.array(own, above)).otherwise(F.array(own))))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

@@ -21,8 +21,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 17, shard: s
     """Add to every row its shard (0 to ``n_shards`` - 1) and its place there (``slot``, gapless from 0).
 
     Shard sizes differ by one row at most.  Every row counts, repeated ones and those
-    with NULLs too.  The same stored table and seed give the same order.
+    with NULLs too.  The same stored table and seed give the same order.  Columns of
+    the documents that are named like the new ones give way to them.
     """
+    docs = docs.drop(shard, slot)
     number, size = free_name(docs, "row_number"), free_name(docs, "row_bytes")
     rows = stored(docs.withColumns({number: F.monotonically_increasing_id(), size: F.octet_length(F.coalesce("text", F.lit(""))) + 1}), "rows")
     total, count = rows.agg(F.coalesce(F.sum(size), F.lit(0)), F.count("*")).first()
