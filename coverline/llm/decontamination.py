@@ -3,7 +3,7 @@
 Each item contributes its rarest word n-grams as seeds, judged by how often
 their words occur in the whole corpus, so a leaked item does not make its own
 seeds common.  For heavily edited copies there are weaker seeds, two words with any
-word between them, of which two must lie in line.  A document is aligned with an item only where
+word between them, of which several must lie in line.  A document is aligned with an item only where
 it holds its seeds; Smith-Waterman alignment over words then scores that stretch, which
 tolerates replaced, missing and added words.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 3
+#: One pair with a gap in this many words of an item must lie in line; with every third word replaced, one in three does.
+PAIRS_IN_LINE = 8
 #: Benchmark text handled in one go; a larger benchmark is worked through in blocks of about this size.
 BLOCK_BYTES = 8 * 2**20
 MATCH, MISS, GAP = 2, -1, 1
@@ -73,18 +75,12 @@ def rare_seeds(items: list[Item], counts: dict[bytes, int]) -> dict[bytes, list[
     return dict(seeds)
 
 
-def gapped_seeds(items: list[Item], counts: dict[bytes, int]) -> dict[bytes, list[tuple[int, bytes, int, int]]]:
-    """All pairs of an item's words with one word between them, keyed by the rarer word.
-
-    Every entry is (distance to the other word, other word, item number, place of the key word in the item).
-    """
+def gapped_seeds(items: list[Item]) -> dict[tuple[bytes, bytes], list[tuple[int, int]]]:
+    """All pairs of an item's words with one word between them, with (item number, place of the first word) for each."""
     seeds = defaultdict(list)
     for number, item in enumerate(items):
-        for at, (left, right) in enumerate(zip(item.words, item.words[2:])):
-            if counts.get(left, 0) <= counts.get(right, 0):
-                seeds[left].append((2, right, number, at))
-            else:
-                seeds[right].append((-2, left, number, at + 2))
+        for at, pair in enumerate(zip(item.words, item.words[2:])):
+            seeds[pair].append((number, at))
     return dict(seeds)
 
 
@@ -104,14 +100,17 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def find_items(words: list[bytes], items: list[Item], seeds: dict, gapped: dict, least: float) -> list[tuple[int, float, int, int]]:
     """(item number, score, first word, end word) of every item found in a document's words, once per item."""
-    stretches, once = defaultdict(list), {}
-    for at, word in enumerate(words):
-        for away, other, number, place in gapped.get(word, ()):
-            if 0 <= at + away < len(words) and words[at + away] == other:
+    stretches, in_line = defaultdict(list), defaultdict(int)
+    for at, pair in enumerate(zip(words, words[2:])):
+        if pair in gapped:
+            for number, place in gapped[pair]:
                 # Pairs of one copy start it at the same word, as long as no word was added or left out between them.
-                first, length = at - place, len(items[number].words)
-                if once.setdefault((number, first), place) != place:
-                    stretches[number].append((first - length // 2, first + length + length // 2))
+                in_line[number, at - place] += 1
+    for (number, first), count in in_line.items():
+        length = len(items[number].words)
+        if count >= max(2, length // PAIRS_IN_LINE):
+            stretches[number].append((first - length // 2, first + length + length // 2))
+    for at, word in enumerate(words):
         for gram, key, number, place in seeds.get(word, ()):
             first = at - key
             if first >= 0 and tuple(words[first : first + len(gram)]) == gram:
@@ -179,7 +178,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Column:
     found = []
     for items in _blocks(benchmark):
         counts = count_words(docs, {w for item in items for w in item.words}) if items else {}
-        found.append(_aligner(items, rare_seeds(items, counts), gapped_seeds(items, counts), least, kind)("text"))
+        found.append(_aligner(items, rare_seeds(items, counts), gapped_seeds(items), least, kind)("text"))
     return found[0] if len(found) == 1 else F.concat(*found)
 
 

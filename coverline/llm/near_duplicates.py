@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ BASE = 1.125
 SLACK = 18.0
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _STEP = 512
-#: Classes of a crowded band key are compared in blocks of up to about twice this many, with twice this many shingles.
-CHUNK, CHUNK_SHINGLES = 1500, 2_000_000
+#: Classes of a crowded band key are compared in blocks of up to about twice this many, with about twice this many shingles.
+CHUNK, CHUNK_SHINGLES = 1500, 1_000_000
 
 
 class _WordHashes(dict):
@@ -234,16 +235,23 @@ def _joining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, grou
             rows.append([{"id": a, "label": b} for a, b in zip(i[kept].tolist(), g[kept].tolist())])
         return pd.Series(rows)
 
-    @F.pandas_udf("array<struct<a:long,b:long>>")
-    def joined(ids: pd.Series, labels: pd.Series, shingles: pd.Series) -> pd.Series:
-        return pd.Series([[{"a": min(x), "b": max(x)} for x in joining_links(i, g, list(s), percent)] for i, g, s in zip(ids, labels, shingles)])
+    @F.arrow_udf("array<struct<a:long,b:long>>")
+    def joined(blocks: pa.Array) -> pa.Array:
+        # The sets are views of the batch: a task's blocks hold the sets of many documents.
+        ids, labels, shingles = blocks.values.flatten()
+        ids, labels, values, ends = ids.to_numpy(), labels.to_numpy(), shingles.values.to_numpy(), shingles.offsets.to_numpy()
+        links = []
+        for start, stop in zip(blocks.offsets.to_pylist(), blocks.offsets.to_pylist()[1:]):
+            sets = [values[ends[k] : ends[k + 1]] for k in range(start, stop)]
+            links.append([{"a": min(x), "b": max(x)} for x in joining_links(ids[start:stop], labels[start:stop], sets, percent)])
+        return pa.array(links, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     labelled = members.join(groups.select("id", "component"), "id", "left").select("id", "band", "number", F.coalesce("component", "id").alias("label"))
     mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     sketched = labelled.join(mixed, "band").join(classes.select("id", "registers"), "id").withColumn("weight", F.lit(1))
     waiting = _blocks(sketched, "weight", ["id", "label", "registers"]).select("band", "number", F.inline(apart("number", "m.id", "m.label", "m.registers")))
     waiting = stored(waiting.distinct(), "waiting").join(sets, "id").withColumn("weight", F.size("shingles"))
-    return _blocks(waiting, "weight", ["id", "label", "shingles"]).select(F.inline(joined("m.id", "m.label", "m.shingles")))
+    return _blocks(waiting, "weight", ["id", "label", "shingles"]).select(F.inline(joined("m")))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -31,7 +31,7 @@ REMEMBERED = 500_000
 #: Stretches merged side by side, and characters of text encoded in one go.
 _TOGETHER, _CHARACTERS = 8_000, 1_000_000
 #: Characters from which a stretch gets a heap of its own.
-_LONG = 200
+_LONG = 1000
 
 
 class _Places:
@@ -150,17 +150,20 @@ class PieceEncoder:
 
     def merge(self, stretches: list[str]) -> list[list[int]]:
         """Ids of the symbols left in each stretch when its agenda of adjacent pairs is worked off."""
+        long = [k for k, s in enumerate(stretches) if len(s) >= _LONG]
+        if not long:
+            return self.merge_words(stretches)
         rows = self.merge_words([s if len(s) < _LONG else "" for s in stretches])
-        for k, stretch in enumerate(stretches):
-            if len(stretch) >= _LONG:
-                rows[k] = self.merge_long(stretch)
-        outside = [k for k, row in enumerate(rows) if row and max(row) >= self.size]
-        for k in outside:
-            rows[k] = list(chain.from_iterable([i] if i < self.size else self.spell(chr(i - self.size)) for i in rows[k]))
+        for k in long:
+            rows[k] = self.spelled(self.merge_long(stretches[k]))
         return rows
 
+    def spelled(self, symbols: list[int]) -> list[int]:
+        """Vocabulary ids only: each character outside the vocabulary gives way to its spelling."""
+        return list(chain.from_iterable([i] if i < self.size else self.spell(chr(i - self.size)) for i in symbols))
+
     def merge_words(self, stretches: list[str]) -> list[list[int]]:
-        """The symbols left in short stretches, all merged side by side: each step merges the best pair of every stretch."""
+        """The same for short stretches, all merged side by side: each step merges the best pair of every stretch."""
         owner = np.repeat(np.arange(len(stretches)), list(map(len, stretches)))
         symbols = self.characters[np.frombuffer("".join(stretches).encode("utf-32-le", "surrogatepass"), np.uint32)]
         done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -183,7 +186,10 @@ class PieceEncoder:
         order = np.argsort(owners, kind="stable")
         ends = np.searchsorted(owners[order], np.arange(len(stretches) + 1)).tolist()
         numbers = flat[order].tolist()
-        return [numbers[a:b] for a, b in zip(ends, ends[1:])]
+        rows = [numbers[a:b] for a, b in zip(ends, ends[1:])]
+        for k in np.unique(owners[flat >= self.size]).tolist():
+            rows[k] = self.spelled(rows[k])
+        return rows
 
     def spell(self, character: str) -> list[int]:
         """A character outside the vocabulary: the ids of its UTF-8 bytes, or unknown."""
