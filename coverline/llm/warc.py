@@ -2,7 +2,7 @@
 
 The writer gets its rows sorted by shard and page id, each page behind the note of
 an earlier page with the same payload, if there is one.  So the payloads travel once, to
-their shard, and not to a join as well.  The writer regenerates every header,
+their shard, and not to a join as well.  It regenerates every header,
 length and digest from the payload, compresses each record on its own and starts
 a new file once the compressed size is reached.  Files are written under temporary names;
 when all tasks are done they get their final names and are listed in a manifest, which is
