@@ -133,24 +133,24 @@ class Judge:
     thresholds: dict[int, float]
 
 
-def train_judge(candidates: DataFrame, max_rows: int = 20_000, precision: float = 0.9) -> Judge:
-    """Fit on at most ``max_rows`` proposals, chosen by a hash of their text and surroundings.
+def train_judge(candidates: DataFrame, precision: float = 0.9) -> Judge:
+    """Fit on all proposals; those that look the same to the trees are counted, so the fit stays small.
 
-    Proposals without evidence of what they are take no part.  A quarter is held out: per
-    kind the threshold is the lowest score at which held-out proposals, without those that the
-    strict rules take anyway, reach the precision; a kind that never reaches it takes nothing more.
+    Proposals without evidence of what they are take no part.  A quarter, chosen by a hash of text
+    and surroundings, is held out: per kind the threshold is the lowest score at which held-out proposals,
+    without those that the strict rules take anyway, reach the precision; a kind that never reaches it takes nothing more.
     """
-    order = F.xxhash64("value", "before", "after", "start")
-    sample = stored(_features(candidates.orderBy(order, "value", "start").limit(max_rows)).withColumn("fold", F.pmod(order, F.lit(4))), "proposals")
-    labelled = sample.withColumn("label", _label()).where("label IS NOT NULL")
-    training = labelled.where("fold > 0")
+    held_out = F.pmod(F.xxhash64("value", "before", "after", "start"), F.lit(4)) == 0
+    labelled = _features(candidates).withColumns({"label": _label(), "held_out": held_out}).where("label IS NOT NULL AND NOT (held_out AND taken)")
+    counted = stored(labelled.groupBy(*FEATURES, "label", "held_out").agg(F.count("*").cast("double").alias("n")), "proposals")
+    training = counted.where("NOT held_out")
     if training.select("label").distinct().count() < 2:
         return Judge(None, {})
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="inputs")
-    trees = GBTClassifier(featuresCol="inputs", labelCol="label", maxIter=15, maxDepth=4, seed=11)
+    trees = GBTClassifier(featuresCol="inputs", labelCol="label", weightCol="n", maxIter=15, maxDepth=4, seed=11)
     model = PipelineModel([inputs, trees.fit(inputs.transform(training))])
-    held_out = _scored(labelled.where("fold = 0 AND NOT taken"), model)
-    table = held_out.groupBy("kind", (F.floor(F.col("score") * 100) / 100).alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
+    scored = _scored(counted.where("held_out"), model)
+    table = scored.groupBy("kind", (F.floor(F.col("score") * 100) / 100).alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     thresholds: dict[int, float] = {}
     for kind in range(len(KINDS)):
         right = n = 0

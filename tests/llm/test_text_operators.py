@@ -292,3 +292,15 @@ def test_classifiers_on_held_out_rows(spark, odd, operator, label):
     assert all((r.fresh >= 0.3) == ((r.doc_id % 3 == 0) == (label == "toxic")) for r in held_out)
     untrained = operator.score(docs, operator.train(docs, labels.limit(0), F.lit(True)), "fresh")
     assert untrained.select("fresh").distinct().count() == 1
+
+
+def test_every_proposal_counts_for_the_judge(spark, monkeypatch):
+    """Made-up numbers, more than any fixed sample would hold."""
+    kept = []
+    monkeypatch.setattr(personal_data, "stored", lambda df, name, store=personal_data.stored: kept.append(store(df, name)) or kept[-1])
+    calls = spark.range(30_000).selectExpr(
+        "3 AS kind", "0 AS start", "12 AS end", "false AS strict", "false AS taken", "concat('555-010-', lpad(id % 10000, 4, '0')) AS value",
+        "concat(if(id % 3 = 0, 'order ', 'call '), id, if(id % 3 = 0, ' id ', ' ')) AS before", "'' AS after", "false AS inside", "false AS touches")
+    judge = personal_data.train_judge(calls)
+    assert kept[0].selectExpr("sum(n)").first()[0] == 30_000 and kept[0].count() < 100
+    assert judge.thresholds.keys() == {3}
