@@ -90,6 +90,22 @@ def test_class_absent_from_training_scores_zero(spark):
     assert all(r["p_push"] == 0.0 for r in MD.score(model, g).collect())
 
 
+@pytest.mark.parametrize("fit", [lambda t, e: MD.fit_boosted(t, e, MD.BoostSettings(rounds=3, max_depth=2)), lambda t, e: MD.fit_forest(t, e, trees=3), MD.fit_logistic])
+def test_one_training_game_gives_its_label(spark, fit):
+    g = FE.encode_labels(_games(spark))
+    model = fit(g.where("game_id = 'g0000'"), FE.feature_pipeline(FE.FeatureRoles(("signal",), ("home_team",))))
+    label = g.where("game_id = 'g0000'").first()["ats_result"]
+    assert all(r["pred_label"] == label and r[f"p_{label}"] == 1 for r in MD.score(model, g).collect())
+
+
+def test_tree_fits_do_not_depend_on_how_the_rows_are_spread(spark):
+    g = FE.encode_labels(_games(spark))
+    for fit in (lambda t, e: MD.fit_boosted(t, e, MD.BoostSettings(rounds=3, max_depth=2)), lambda t, e: MD.fit_forest(t, e, trees=3)):
+        models = [fit(g.repartition(n), FE.feature_pipeline(FE.FeatureRoles(("signal", "noise"), ()))) for n in (1, 7)]
+        one, other = ({r["game_id"]: r["p_home_cover"] for r in MD.score(m, g).collect()} for m in models)
+        assert one == other
+
+
 def test_model_jobs_fit_the_full_model_unless_told_otherwise():
     jobs = [models.train_boosted, models.feature_importance, models.train_cover_model, models.model_bundle, models.score_games,
             incremental.predict_week, incremental.prediction_summary, incremental.weekly_refresh]
