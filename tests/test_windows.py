@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from coverline.operators.plays import dedupe_plays
 from coverline.operators.windows import latest_before, previous_rows_mean
 
 
@@ -76,3 +77,10 @@ def test_null_values_are_skipped_like_avg(spark):
     assert any(v is None for v in b.values()) and any(v is not None for v in b.values())
     for gid in a:
         assert (a[gid] is None and b[gid] is None) or abs(a[gid] - b[gid]) < 1e-9, gid
+
+
+def test_more_plays_are_shared_by_more_tasks(spark):
+    plays = spark.range(900).selectExpr("concat('g', id % 9) AS game_id", "id % 50 AS play_id", "id % 2 AS epa")
+    few, many = (dedupe_plays(plays.repartition(n), ["epa"]) for n in (1, 12))
+    assert many.rdd.getNumPartitions() > 12 >= few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == plays.distinct().count()
