@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from coverline.operators import plays as plays_operators
 from coverline.operators.plays import dedupe_plays
 from coverline.operators.windows import latest_before, previous_rows_mean
 
@@ -84,3 +85,11 @@ def test_more_plays_are_shared_by_more_tasks(spark):
     few, many = (dedupe_plays(plays.repartition(n), ["epa"]) for n in (1, 12))
     assert many.rdd.getNumPartitions() > 12 >= few.rdd.getNumPartitions()
     assert sorted(many.collect()) == sorted(few.collect()) and many.count() == plays.distinct().count()
+
+
+def test_no_task_gets_more_plays_than_it_can_hold(spark, monkeypatch):
+    monkeypatch.setattr(plays_operators, "PLAYS_PER_TASK", 100, raising=False)
+    plays = spark.range(0, 6000, 1, 1).selectExpr("concat('g', id % 1500) AS game_id", "id % 4 AS play_id", "id % 2 AS epa")
+    kept = dedupe_plays(plays, ["epa"])
+    assert max(kept.rdd.glom().map(len).collect()) <= 200
+    assert sorted(kept.collect()) == sorted(plays.distinct().collect())
