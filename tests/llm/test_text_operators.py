@@ -304,3 +304,13 @@ def test_every_proposal_counts_for_the_judge(spark, monkeypatch):
     judge = personal_data.train_judge(calls)
     assert kept[0].selectExpr("sum(n)").first()[0] == 30_000 and kept[0].count() < 100
     assert judge.thresholds.keys() == {3}
+
+
+def test_thresholds_come_from_all_proposals(spark):
+    """Made-up numbers, without those that one fixed quarter by hash would hold."""
+    calls = spark.range(400).selectExpr(
+        "3 AS kind", "0 AS start", "12 AS end", "false AS strict", "false AS taken", "concat('555-010-', lpad(id, 4, '0')) AS value",
+        "if(id % 3 = 0, 'order ', 'call ') AS before", "'' AS after", "false AS inside", "false AS touches")
+    some = calls.where("pmod(xxhash64(value, before, after, start), 4) != 0")
+    assert personal_data.train_judge(some).thresholds.keys() == {3}
+    assert personal_data.train_judge(some.limit(2)).thresholds.keys() <= {3}
